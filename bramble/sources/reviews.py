@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bramble.operators.dedup import first_per_key, latest_per_key
+from bramble.sources.schemas import REVIEW_COLUMNS
 from bramble.sources.tables import read_table
 
 # A review is the same review when these agree; product and score are not part of it.
@@ -32,3 +34,25 @@ def dedup_reviews(current: DataFrame) -> DataFrame:
 def deduplicated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated review set that the review reports and text jobs start from."""
     return dedup_reviews(current_versions(raw_reviews(spark, data_dir)))
+
+
+def review_rejection() -> Column:
+    """Why a review row cannot be used, or null when it can."""
+    return (F.when(~F.col("Score").between(1, 5), F.lit("score outside 1 to 5"))
+            .when((F.col("HelpfulnessNumerator") < 0) | (F.col("HelpfulnessDenominator") < 0),
+                  F.lit("negative vote count"))
+            .when(F.col("Text").isNull(), F.lit("missing text")))
+
+
+def checked_reviews(reviews: DataFrame) -> DataFrame:
+    """Review rows with a ``reason`` column (null for a usable row)."""
+    return reviews.withColumn("reason", review_rejection())
+
+
+def latest_valid_versions(checked: DataFrame) -> DataFrame:
+    """Each Id's latest valid version, with the eleven source columns unchanged.
+
+    Identical re-delivered rows collapse in the aggregate (they share Id and
+    fetched_at), so no separate distinct pass is needed.
+    """
+    return current_versions(checked.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS))
