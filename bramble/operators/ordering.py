@@ -32,31 +32,42 @@ def _range_buckets(df: DataFrame, key: Column, n_buckets: int) -> DataFrame:
 
 def with_position(df: DataFrame, order: Sequence[Column | str], range_key: Column | str,
                   partition_by: Sequence[str] = (), n_buckets: int | None = None,
-                  name: str = "position") -> DataFrame:
+                  name: str = "position", running: dict[str, str] | None = None) -> DataFrame:
     """Add the 0-based position of each row under ``order`` (within ``partition_by`` groups).
 
     ``range_key`` is a numeric expression that never decreases along
     ``order`` (for example the first order column, or a numeric prefix of a
     hash that the order starts with); it only decides the ranges.
+    ``running`` maps numeric columns to the names of their running totals
+    (inclusive) along the same order, computed with the same ranges.
     """
     spark = df.sparkSession
     if n_buckets is None:
         n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    running = dict(running or {})
     key = F.col(range_key) if isinstance(range_key, str) else range_key
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     parts = list(partition_by)
     bucketed = _range_buckets(df, key, n_buckets)
-    local = F.row_number().over(Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)) - 1
-    numbered = bucketed.withColumn("_local", local)
-    sizes = bucketed.groupBy(*parts, "_bucket").agg(F.count("*").alias("_size"))
+    inside = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = bucketed.select("*", (F.row_number().over(inside) - 1).alias("_local"),
+                               *[F.sum(c).over(upto).alias(f"_local_{c}") for c in running])
+    sizes = bucketed.groupBy(*parts, "_bucket").agg(F.count("*").alias("_size"),
+                                                   *[F.sum(c).alias(f"_size_{c}") for c in running])
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*parts, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(*parts, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                           *[F.coalesce(F.sum(f"_size_{c}").over(before), F.lit(0)).alias(f"_offset_{c}")
+                             for c in running])
     if not parts:
         # One row per range: a proven bound of n_buckets rows.
         offsets = F.broadcast(offsets)
     out = numbered.join(offsets, [*parts, "_bucket"])
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_key", "_bucket", "_local", "_offset")
+    out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+    for c, total in running.items():
+        out = out.withColumn(total, F.col(f"_offset_{c}") + F.col(f"_local_{c}"))
+    helpers = ["_key", "_bucket", "_local", "_offset"] + [f"_{k}_{c}" for c in running for k in ("local", "offset")]
+    return out.drop(*helpers)
 
 
 def hash_key(seed, id_col: str) -> Column:
