@@ -96,7 +96,7 @@ def helpfulness_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     Conditional counts in a single aggregate instead of a pivot, so the bucket
     columns exist (as zeros) even when a bucket never occurs.
     """
-    d = deduplicated_reviews(spark, data_dir).select(
+    d = deduplicated_reviews(spark, data_dir, ["Score", "HelpfulnessNumerator", "HelpfulnessDenominator"]).select(
         "Score", helpfulness_bucket().alias("h"))
     counts = [
         F.count_if(F.col("h") == F.lit(bucket)).alias(name)
@@ -122,7 +122,8 @@ def review_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregate collapses them map-side, and the share and rank windows then run
     over the few aggregated rows only.
     """
-    d = with_review_features(deduplicated_reviews(spark, data_dir))
+    d = deduplicated_reviews(spark, data_dir, ["Score", "HelpfulnessNumerator", "HelpfulnessDenominator"]).select(
+        "Score", helpfulness_bucket().alias("Helpfulness"), score_class().alias("ScoreClass"))
     pairs = d.select(F.explode(F.array(
         F.struct(F.lit("Score").alias("dimension"), F.col("Score").cast("string").alias("value")),
         F.struct(F.lit("Helpfulness").alias("dimension"), F.col("Helpfulness").alias("value")),
@@ -152,7 +153,7 @@ FROM c"""
 def monthly_score_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per calendar (year, month) with one count column per rating 1 to 5."""
     dt = epoch_to_datetime("Time")
-    d = deduplicated_reviews(spark, data_dir).select(
+    d = deduplicated_reviews(spark, data_dir, ["Time", "Score"]).select(
         F.year(dt).alias("year"), F.month(dt).alias("month"), "Score")
     scores = [F.count_if(F.col("Score") == k).alias(f"score_{k}") for k in range(1, 6)]
     pivot = d.groupBy("year", "month").agg(*scores)
@@ -179,7 +180,7 @@ def reviewer_counts_of(d: DataFrame) -> DataFrame:
 
 def reviewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated reviews per (UserId, ProfileName); rows without a profile name are left out."""
-    return reviewer_counts_of(deduplicated_reviews(spark, data_dir))
+    return reviewer_counts_of(deduplicated_reviews(spark, data_dir, ["UserId", "ProfileName"]))
 
 
 REVIEWER_COUNTS_SQL = f"""WITH {DEDUPLICATED_REVIEWS_CTE}
@@ -216,7 +217,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = [
         ("raw", raw),
         ("current", raw.select("Id").distinct()),
-        ("deduplicated", deduplicated_reviews(spark, data_dir)),
+        ("deduplicated", deduplicated_reviews(spark, data_dir, ["Id"])),
     ]
     parts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("stage"), "rows",
                                                       F.lit(ncols).alias("columns"))
@@ -257,7 +258,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct value: small for vote counts and ratings at any row count.
     """
     cols = ["HelpfulnessNumerator", "HelpfulnessDenominator", "Score"]
-    d = deduplicated_reviews(spark, data_dir).select(*cols)
+    d = deduplicated_reviews(spark, data_dir, cols)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -288,7 +289,7 @@ FROM v GROUP BY 1"""
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per Score, most frequent first (rank ties go to the lower Score)."""
-    counts = deduplicated_reviews(spark, data_dir).groupBy("Score").agg(F.count("*").alias("n"))
+    counts = deduplicated_reviews(spark, data_dir, ["Score"]).groupBy("Score").agg(F.count("*").alias("n"))
     return counts.select("Score", "n", F.row_number().over(
         Window.orderBy(F.desc("n"), F.asc("Score"))).cast("int").alias("rank"))
 
@@ -299,7 +300,8 @@ SELECT Score, CAST(n AS BIGINT) AS n, CAST(row_number() OVER (ORDER BY n DESC, S
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of reviews in each helpfulness bucket, exact and rounded half-to-even to 2 places."""
-    d = deduplicated_reviews(spark, data_dir).select(helpfulness_bucket().alias("Helpfulness"))
+    d = deduplicated_reviews(spark, data_dir, ["HelpfulnessNumerator", "HelpfulnessDenominator"]).select(
+        helpfulness_bucket().alias("Helpfulness"))
     counts = d.groupBy("Helpfulness").agg(F.count("*").alias("n"))
     share = F.col("n") * 100.0 / F.sum("n").over(Window.partitionBy(F.lit(1)))
     return counts.select("Helpfulness", "n", share.alias("share")).select(
@@ -321,7 +323,7 @@ def _field_lengths(d: DataFrame) -> DataFrame:
 
 def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest, mean and shortest Text and Summary in words."""
-    d = deduplicated_reviews(spark, data_dir).select("Text", "Summary")
+    d = deduplicated_reviews(spark, data_dir, ["Text", "Summary"])
     return (_field_lengths(d).groupBy("field")
             .agg(F.max("words").alias("max_words"), F.avg("words").alias("mean_words"),
                  F.min("words").alias("min_words")))
@@ -341,7 +343,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     fences, so the small quartile table is joined back to the counts (not to
     the reviews): both sides are pre-aggregated to distinct word counts.
     """
-    d = deduplicated_reviews(spark, data_dir).select("Score", "Text", "Summary")
+    d = deduplicated_reviews(spark, data_dir, ["Score", "Text", "Summary"])
     counts = (_field_lengths(d).groupBy("field", "Score", "words").agg(F.count("*").alias("c")))
     qs = counts.groupBy("field", "Score").agg(
         F.sum("c").alias("n"),
@@ -383,7 +385,8 @@ def violin_density(spark: SparkSession, data_dir: str, points: int = 100) -> Dat
     so it is broadcast. Each distinct count then contributes to the group's
     grid points and a partial sum adds the contributions.
     """
-    d = deduplicated_reviews(spark, data_dir).select(
+    d = deduplicated_reviews(spark, data_dir, ["HelpfulnessNumerator", "HelpfulnessDenominator", "Text",
+                                               "Summary"]).select(
         helpfulness_bucket().alias("Helpfulness"), "Text", "Summary")
     lengths = _field_lengths(d).select("field", "Helpfulness", F.col("words").cast("double").alias("x"))
     counts = lengths.groupBy("field", "Helpfulness", "x").agg(F.count("*").alias("c"))
@@ -428,7 +431,8 @@ GROUP BY p.field, p.Helpfulness, p.point, p.y, p.n, p.h"""
 
 def first_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest-Id review of each sentiment class, with its text as stored."""
-    d = deduplicated_reviews(spark, data_dir).select(score_class().alias("ScoreClass"), "Id", "Text")
+    d = deduplicated_reviews(spark, data_dir, ["Score", "Id", "Text"]).select(
+        score_class().alias("ScoreClass"), "Id", "Text")
     return (d.groupBy("ScoreClass").agg(F.min(F.struct("Id", "Text")).alias("r"))
             .select("ScoreClass", "r.Id", "r.Text"))
 
@@ -456,7 +460,7 @@ def review_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
     ``percentile_approx`` keeps a bounded summary per partition (rank error at
     most n / accuracy) and returns values that occur in the data.
     """
-    d = deduplicated_reviews(spark, data_dir).select(word_count("Text").alias("w"))
+    d = deduplicated_reviews(spark, data_dir, ["Text"]).select(word_count("Text").alias("w"))
     qs = d.agg(F.percentile_approx("w", F.array(*[F.lit(q) for q in QUANTILE_LEVELS]), accuracy).alias("v"))
     levels = F.array(*[F.lit(q) for q in QUANTILE_LEVELS])
     return qs.select(F.arrays_zip(levels.alias("q"), F.col("v").alias("value")).alias("z")).select(

@@ -26,7 +26,7 @@ from bramble.sources.reviews import deduplicated_reviews
 
 
 def _dedup_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deduplicated_reviews(spark, data_dir).select("Id", "Score", "Text")
+    return deduplicated_reviews(spark, data_dir, ["Id", "Score", "Text"])
 
 
 def _text_step(spark: SparkSession, data_dir: str, fn) -> DataFrame:

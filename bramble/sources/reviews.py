@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,23 @@ def dedup_reviews(current: DataFrame) -> DataFrame:
     return first_per_key(current, DEDUP_KEYS, ["Id"])
 
 
-def deduplicated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated review set that the review reports and text jobs start from."""
-    return dedup_reviews(current_versions(raw_reviews(spark, data_dir)))
+def deduplicated_reviews(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The deduplicated review set that the review reports and text jobs start from.
+
+    With ``columns`` only those columns are returned, and only what the
+    deduplication needs besides them is read and shuffled. When the text itself
+    is not wanted, reviews are told apart by a SHA-256 digest of the text
+    instead, so the largest column never enters a shuffle.
+    """
+    raw = raw_reviews(spark, data_dir)
+    if columns is None:
+        return dedup_reviews(current_versions(raw))
+    columns = list(columns)
+    need = list(dict.fromkeys(["Id", "fetched_at", "UserId", "ProfileName", "Time", *columns]))
+    if "Text" in need:
+        return dedup_reviews(current_versions(raw.select(*need))).select(*columns)
+    keyed = current_versions(raw.select(*need, F.sha2(F.col("Text"), 256).alias("_text")))
+    return first_per_key(keyed, ["UserId", "ProfileName", "Time", "_text"], ["Id"]).select(*columns)
 
 
 def review_rejection() -> Column:
