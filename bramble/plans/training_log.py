@@ -123,9 +123,10 @@ EMA_SMOOTH_SQL = f"""WITH RECURSIVE {CURRENT_LOG_CTE}, o AS (
 SELECT run_id, fold, split, metric, epoch, value, smoothed FROM r"""
 
 
-def validation_curve(spark: SparkSession, data_dir: str, skip: int = 10, factor: float = 0.9) -> DataFrame:
-    """Fold-mean validation MAE per epoch of each run, first ``skip`` points dropped, smoothed."""
-    history = epoch_mean_history(spark, data_dir)
+def validation_curve_of(current: DataFrame, skip: int = 10, factor: float = 0.9) -> DataFrame:
+    """Fold-mean validation MAE per epoch of each run in a current log, first ``skip`` points
+    dropped, smoothed. One run's curve (one point per epoch) is smoothed in one group."""
+    history = epoch_mean_history_of(current)
     schema = "run_id bigint, step int, epoch int, val_mae double, smoothed double, val_mae_nan boolean, smoothed_nan boolean"
 
     def curve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -140,6 +141,11 @@ def validation_curve(spark: SparkSession, data_dir: str, skip: int = 10, factor:
     return curves.select("run_id", "step", "epoch", *_restore_nan(["val_mae", "smoothed"]))
 
 
+def validation_curve(spark: SparkSession, data_dir: str, skip: int = 10, factor: float = 0.9) -> DataFrame:
+    """Fold-mean validation MAE per epoch of each run, first ``skip`` points dropped, smoothed."""
+    return validation_curve_of(current_log(spark, data_dir), skip, factor)
+
+
 VALIDATION_CURVE_SQL = f"""WITH RECURSIVE {CURRENT_LOG_CTE}, h AS (
   SELECT run_id, epoch, avg(value) AS val_mae FROM L
   WHERE split = 'validation' AND metric = 'mae' AND fold IS NOT NULL GROUP BY run_id, epoch
