@@ -1,0 +1,406 @@
+"""Data-parallel training of softmax classifier networks on sparse inputs.
+
+The input rows are sparse count vectors (term indices and values per row).
+They are sharded by a hash of the row id, sized so a shard fits one task, and
+the sharded table is stored once. A round is one Spark job in which each
+shard runs one local epoch of shuffled mini-batch Adam updates for every
+model of the round, starting from the broadcast weights and optimiser moments;
+the shards' results are averaged, weighted by their training rows (federated
+averaging), by a tree reduction on the executors. A round moves a few
+copies of each model, never per-row data; models trained side by side are
+packed so their weights together stay within a fixed budget. When all rows
+fit one shard, averaging is a no-op, so a round runs several epochs and the
+task applies the stopping rule itself; with several shards every epoch is a
+round.
+
+Training follows the multi-layer perceptron classifier defaults: Glorot
+uniform initial weights and biases (gain 2 for logistic units, 6 otherwise),
+softmax output with cross-entropy, an L2 penalty alpha / 2 * ||W||^2 divided by
+the batch size, batches of 200 rows, learning rate 0.001 and epsilon 1e-8,
+and a model stops once its epoch training loss has failed to improve by
+``tol`` for more than ``n_iter_no_change`` consecutive epochs, or after
+``max_iter`` epochs.
+
+The first layer is applied sparsely: a batch gathers the weight rows of the
+terms it contains, so its cost grows with the batch's non-zeros, not with the
+vocabulary; only the Adam update touches the whole weight matrix.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH_SIZE = 200
+LEARNING_RATE = 0.001
+EPSILON = 1e-8
+TOL = 1e-4
+N_ITER_NO_CHANGE = 10
+ROWS_PER_SHARD = 20_000
+ROUND_BUDGET = 4_000_000  # weights of all models trained side by side in one round
+EPOCHS_PER_ROUND = 25
+
+
+@dataclass(frozen=True)
+class ClassifierSpec:
+    """Layer widths from ``inputs`` through ``hidden`` to ``classes``, the hidden activation
+    (``tanh``, ``logistic`` or ``relu``), the L2 penalty and Adam's moment decays."""
+
+    inputs: int
+    hidden: tuple[int, ...]
+    classes: int
+    activation: str = "relu"
+    alpha: float = 0.0001
+    beta1: float = 0.9
+    beta2: float = 0.999
+
+    @property
+    def shapes(self) -> list[tuple[int, int]]:
+        widths = [self.inputs, *self.hidden, self.classes]
+        return list(zip(widths[:-1], widths[1:]))
+
+    @property
+    def size(self) -> int:
+        return sum(i * o + o for i, o in self.shapes)
+
+
+@dataclass
+class ClassifierModel:
+    """One model of a run: trains on training rows whose block is not ``fold`` (all training rows
+    when ``fold`` is None) and is evaluated on the rows whose block is ``fold`` (the held-out rows,
+    block -1, when ``fold`` is None)."""
+
+    key: int
+    spec: ClassifierSpec
+    fold: int | None
+    seed: int
+    params: np.ndarray = field(default=None)
+    m: np.ndarray = field(default=None)
+    v: np.ndarray = field(default=None)
+    t: float = 0.0
+    epochs: int = 0
+    losses: list = field(default_factory=list)
+    best_loss: float = math.inf
+    no_improvement: int = 0
+    done: bool = False
+
+
+def init_params(spec: ClassifierSpec, seed: int) -> np.ndarray:
+    rng = np.random.default_rng(seed)
+    gain = 2.0 if spec.activation == "logistic" else 6.0
+    parts = []
+    for i, o in spec.shapes:
+        bound = math.sqrt(gain / (i + o))
+        parts.append(rng.uniform(-bound, bound, size=i * o))
+        parts.append(rng.uniform(-bound, bound, size=o))
+    return np.concatenate(parts)
+
+
+def _unpack(spec: ClassifierSpec, flat: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    out, k = [], 0
+    for i, o in spec.shapes:
+        w = flat[k:k + i * o].reshape(i, o)
+        k += i * o
+        out.append((w, flat[k:k + o]))
+        k += o
+    return out
+
+
+def _activate(kind: str, z: np.ndarray) -> np.ndarray:
+    if kind == "relu":
+        return np.maximum(z, 0.0)
+    if kind == "tanh":
+        return np.tanh(z)
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -500, 500)))
+
+
+def _derivative(kind: str, h: np.ndarray) -> np.ndarray:
+    """Activation derivative expressed through the activation's output ``h``."""
+    if kind == "relu":
+        return (h > 0).astype(float)
+    if kind == "tanh":
+        return 1.0 - h * h
+    return h * (1.0 - h)
+
+
+def _softmax(z: np.ndarray) -> np.ndarray:
+    e = np.exp(z - z.max(axis=1, keepdims=True))
+    return e / e.sum(axis=1, keepdims=True)
+
+
+@dataclass
+class SparseRows:
+    """Rows in compressed sparse row form with their labels and blocks."""
+
+    indptr: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+    labels: np.ndarray
+    blocks: np.ndarray
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(non-zero counts per row, term indices, values) of ``rows``, concatenated in order."""
+        starts = self.indptr[rows]
+        lens = self.indptr[rows + 1] - starts
+        total = int(lens.sum())
+        first = np.cumsum(lens) - lens
+        pos = np.repeat(starts - first, lens) + np.arange(total)
+        return lens, self.indices[pos], self.values[pos]
+
+
+def _first_layer(w: np.ndarray, b: np.ndarray, lens: np.ndarray, idx: np.ndarray, val: np.ndarray) -> np.ndarray:
+    z = np.tile(b, (len(lens), 1))
+    if len(idx):
+        nonempty = lens > 0
+        starts = (np.cumsum(lens) - lens)[nonempty]
+        z[nonempty] += np.add.reduceat(w[idx] * val[:, None], starts, axis=0)
+    return z
+
+
+def forward(spec: ClassifierSpec, flat: np.ndarray, lens, idx, val) -> list[np.ndarray]:
+    layers = _unpack(spec, flat)
+    w0, b0 = layers[0]
+    z = _first_layer(w0, b0, lens, idx, val)
+    hs = []
+    for w, b in layers[1:]:
+        h = _activate(spec.activation, z)
+        hs.append(h)
+        z = h @ w + b
+    hs.append(_softmax(z))
+    return hs
+
+
+def predict(spec: ClassifierSpec, flat: np.ndarray, rows: SparseRows, which: np.ndarray) -> np.ndarray:
+    out = np.empty(len(which), dtype=np.int64)
+    for s in range(0, len(which), 4096):
+        part = which[s:s + 4096]
+        out[s:s + len(part)] = forward(spec, flat, *rows.take(part))[-1].argmax(axis=1)
+    return out
+
+
+def gradient(spec: ClassifierSpec, flat: np.ndarray, lens, idx, val, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Gradient of the batch's mean cross-entropy plus alpha / (2 n) * ||W||^2, and that loss."""
+    n = len(y)
+    layers = _unpack(spec, flat)
+    hs = forward(spec, flat, lens, idx, val)
+    p = hs[-1]
+    loss = -np.log(np.clip(p[np.arange(n), y], 1e-10, None)).sum() / n
+    loss += 0.5 * spec.alpha * sum(float((w * w).sum()) for w, _ in layers) / n
+    delta = p.copy()
+    delta[np.arange(n), y] -= 1.0
+    grads: list[tuple[np.ndarray, np.ndarray]] = [None] * len(layers)
+    for j in range(len(layers) - 1, 0, -1):
+        w, _ = layers[j]
+        grads[j] = ((hs[j - 1].T @ delta + spec.alpha * w) / n, delta.mean(axis=0))
+        delta = (delta @ w.T) * _derivative(spec.activation, hs[j - 1])
+    w0, _ = layers[0]
+    g0 = spec.alpha * w0
+    if len(idx):
+        rows_of = np.repeat(np.arange(n), lens)
+        order = np.argsort(idx, kind="stable")
+        terms, first = np.unique(idx[order], return_index=True)
+        g0[terms] += np.add.reduceat(val[order, None] * delta[rows_of[order]], first, axis=0)
+    grads[0] = (g0 / n, delta.mean(axis=0))
+    return np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in grads]), float(loss)
+
+
+def local_epoch(spec: ClassifierSpec, params, m, v, t, rows: SparseRows, train: np.ndarray,
+                rng: np.random.Generator, batch_size: int = BATCH_SIZE):
+    """One shuffled pass of mini-batch Adam over the ``train`` rows; returns the new weights,
+    moments and step count and the summed (loss x batch rows) of the pass."""
+    params, m, v = params.copy(), m.copy(), v.copy()
+    order = train[rng.permutation(len(train))]
+    loss_sum = 0.0
+    for s in range(0, len(order), batch_size):
+        batch = order[s:s + batch_size]
+        g, loss = gradient(spec, params, *rows.take(batch), rows.labels[batch])
+        loss_sum += loss * len(batch)
+        t += 1
+        m *= spec.beta1
+        m += (1 - spec.beta1) * g
+        v *= spec.beta2
+        v += (1 - spec.beta2) * g * g
+        lr = LEARNING_RATE * math.sqrt(1 - spec.beta2 ** t) / (1 - spec.beta1 ** t)
+        params -= lr * m / (np.sqrt(v) + EPSILON)
+    return params, m, v, t, loss_sum
+
+
+def _shard_rows(records) -> SparseRows | None:
+    """The shard's (row, label, block, indices, values) records as one SparseRows."""
+    labels, blocks, lens, indices, values = [], [], [0], [], []
+    for r in records:
+        labels.append(r["label"])
+        blocks.append(r["block"])
+        lens.append(len(r["indices"]))
+        indices.extend(r["indices"])
+        values.extend(r["values"])
+    if not labels:
+        return None
+    return SparseRows(np.cumsum(np.asarray(lens, dtype=np.int64)), np.asarray(indices, dtype=np.int64),
+                      np.asarray(values, dtype=float), np.asarray(labels, dtype=np.int64),
+                      np.asarray(blocks, dtype=np.int64))
+
+
+def _training_rows(rows: SparseRows, fold: int | None) -> np.ndarray:
+    keep = rows.blocks >= 0
+    if fold is not None:
+        keep &= rows.blocks != fold
+    return np.flatnonzero(keep)
+
+
+def _evaluation_rows(rows: SparseRows, fold: int | None) -> np.ndarray:
+    return np.flatnonzero(rows.blocks == (-1 if fold is None else fold))
+
+
+SCORE_SCHEMA = T.StructType([
+    T.StructField("key", T.IntegerType()),
+    T.StructField("truth", T.IntegerType()),
+    T.StructField("predicted", T.IntegerType()),
+    T.StructField("n", T.LongType()),
+])
+
+
+def shard_rows(rows: DataFrame, id_col: str, n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Spread ``rows`` (id, label, block, indices, values) over enough shards that each holds at
+    most about ``rows_per_shard`` rows, sorted by id inside each shard."""
+    n_shards = max(1, math.ceil(n_rows / rows_per_shard))
+    return rows.repartition(n_shards, F.col(id_col)).sortWithinPartitions(id_col)
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """Stop after ``max_iter`` epochs, or once the epoch training loss has failed to improve on
+    the best loss by ``tol`` for more than ``n_iter_no_change`` consecutive epochs."""
+
+    max_iter: int
+    tol: float = TOL
+    n_iter_no_change: int = N_ITER_NO_CHANGE
+
+    def step(self, best: float, no_improvement: int, epochs: int, loss: float) -> tuple[float, int, bool]:
+        """(best loss, epochs without improvement, stop) after an epoch with training ``loss``."""
+        no_improvement = no_improvement + 1 if loss > best - self.tol else 0
+        best = min(best, loss)
+        return best, no_improvement, no_improvement > self.n_iter_no_change or epochs >= self.max_iter
+
+
+def _round(shards: DataFrame, models: list[ClassifierModel], epoch: int, epochs: int, single: bool,
+           stopping: Stopping) -> dict:
+    """Up to ``epochs`` local epochs per shard and model; returns, per model key, (n, n * weights,
+    n * first moments, n * second moments, n * steps, loss sum per epoch) summed over shards by a
+    tree reduction on the executors. A ``single`` shard sees the whole training loss, so it
+    applies the stopping rule after every epoch; several shards stop only at ``max_iter`` and
+    leave the rule to the driver."""
+    sc = shards.sparkSession.sparkContext
+    bc = sc.broadcast([(m.key, m.spec, m.fold, m.seed, m.params, m.m, m.v, m.t, m.best_loss, m.no_improvement,
+                        m.epochs) for m in models])
+
+    def run(part, records):
+        rows = _shard_rows(records)
+        out = {}
+        if rows is not None:
+            for key, spec, fold, seed, params, m, v, t, best, no_improvement, done in bc.value:
+                train = _training_rows(rows, fold)
+                if not len(train):
+                    continue
+                n = len(train)
+                losses = []
+                for e in range(epochs):
+                    rng = np.random.default_rng([seed, epoch + e, part])
+                    params, m, v, t, loss = local_epoch(spec, params, m, v, t, rows, train, rng)
+                    losses.append(loss)
+                    done += 1
+                    stop = done >= stopping.max_iter
+                    if single:
+                        best, no_improvement, stop = stopping.step(best, no_improvement, done, loss / n)
+                    if stop:
+                        break
+                # Weighted by the shard's training rows, ready to be summed.
+                out[key] = (n, n * params, n * m, n * v, n * t, np.asarray(losses))
+        yield out
+
+    def add(a: dict, b: dict) -> dict:
+        for key, parts in b.items():
+            a[key] = tuple(x + y for x, y in zip(a[key], parts)) if key in a else parts
+        return a
+
+    try:
+        return shards.rdd.mapPartitionsWithIndex(run).treeReduce(add)
+    finally:
+        bc.destroy()
+
+
+def _packs(models: list[ClassifierModel], budget: int) -> list[list[ClassifierModel]]:
+    packs, current, size = [], [], 0
+    for m in models:
+        if current and size + m.spec.size > budget:
+            packs.append(current)
+            current, size = [], 0
+        current.append(m)
+        size += m.spec.size
+    if current:
+        packs.append(current)
+    return packs
+
+
+def train(shards: DataFrame, models: list[ClassifierModel], max_iter: int, tol: float = TOL,
+          n_iter_no_change: int = N_ITER_NO_CHANGE, budget: int = ROUND_BUDGET,
+          epochs_per_round: int = EPOCHS_PER_ROUND) -> None:
+    """Train ``models`` on the stored ``shards`` until each stops. Models are trained side by side
+    in packs whose weights together stay within ``budget`` values; each round runs up to
+    ``epochs_per_round`` local epochs before the shards' weights are averaged (one epoch per
+    round when there are several shards)."""
+    stopping = Stopping(max_iter, tol, n_iter_no_change)
+    single = shards.rdd.getNumPartitions() == 1
+    epochs = epochs_per_round if single else 1
+    for m in models:
+        if m.params is None:
+            m.params = init_params(m.spec, m.seed)
+            m.m = np.zeros(m.spec.size)
+            m.v = np.zeros(m.spec.size)
+    for pack in _packs(models, budget):
+        epoch = 0
+        while True:
+            active = [m for m in pack if not m.done]
+            if not active:
+                break
+            sums = _round(shards, active, epoch, epochs, single, stopping)
+            for m in active:
+                if m.key not in sums:
+                    m.done = True
+                    continue
+                n, params, mm, vv, t, losses = sums.pop(m.key)
+                m.params, m.m, m.v, m.t = params / n, mm / n, vv / n, t / n
+                for loss in losses / n:
+                    m.epochs += 1
+                    m.losses.append(float(loss))
+                    m.best_loss, m.no_improvement, stop = stopping.step(m.best_loss, m.no_improvement, m.epochs,
+                                                                        float(loss))
+                    m.done = m.done or stop
+            epoch += epochs
+
+
+def score(shards: DataFrame, models: list[ClassifierModel]) -> DataFrame:
+    """(key, truth, predicted, n): counts of each model's predictions on its evaluation rows."""
+    bc = shards.sparkSession.sparkContext.broadcast([(m.key, m.spec, m.fold, m.params) for m in models])
+
+    def run(records):
+        rows = _shard_rows(records)
+        if rows is None:
+            return
+        for key, spec, fold, params in bc.value:
+            which = _evaluation_rows(rows, fold)
+            if not len(which):
+                continue
+            pred = predict(spec, params, rows, which)
+            pairs, counts = np.unique(np.stack([rows.labels[which], pred], axis=1), axis=0, return_counts=True)
+            for (a, b), c in zip(pairs, counts):
+                yield key, int(a), int(b), int(c)
+
+    spark = shards.sparkSession
+    return (spark.createDataFrame(shards.rdd.mapPartitions(run), SCORE_SCHEMA)
+            .groupBy("key", "truth", "predicted").agg(F.sum("n").alias("n")))

@@ -1,0 +1,96 @@
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from bramble.operators import softmax_network as sn
+
+
+def _rows(n=60, width=12, seed=3):
+    """Small sparse rows with a learnable label: the label is the term with the largest count
+    among the first five terms. Two rows have no terms at all."""
+    rng = np.random.default_rng(seed)
+    out = []
+    for r in range(n):
+        if r in (7, 31):
+            out.append((r, 0, r % 3, [], []))
+            continue
+        idx = sorted(rng.choice(width, size=int(rng.integers(1, 6)), replace=False).tolist())
+        val = [float(rng.integers(1, 4)) for _ in idx]
+        top = [(v, i) for i, v in zip(idx, val) if i < 5]
+        label = max(top)[1] if top else 0
+        out.append((r, label, -1 if r % 5 == 0 else r % 3, idx, val))
+    return out
+
+
+def _sparse(records):
+    return sn._shard_rows([dict(zip(["row", "label", "block", "indices", "values"], r)) for r in records])
+
+
+@pytest.mark.parametrize("activation", ["relu", "tanh", "logistic"])
+def test_gradient_matches_finite_differences(activation):
+    spec = sn.ClassifierSpec(inputs=12, hidden=(4, 3), classes=5, activation=activation, alpha=0.05)
+    rows = _sparse(_rows(20))
+    batch = np.arange(20)
+    params = sn.init_params(spec, 1)
+    g, loss = sn.gradient(spec, params, *rows.take(batch), rows.labels[batch])
+    rng = np.random.default_rng(0)
+    for k in rng.choice(spec.size, size=25, replace=False):
+        step = np.zeros(spec.size)
+        step[k] = 1e-6
+        up = sn.gradient(spec, params + step, *rows.take(batch), rows.labels[batch])[1]
+        down = sn.gradient(spec, params - step, *rows.take(batch), rows.labels[batch])[1]
+        assert abs((up - down) / 2e-6 - g[k]) < 1e-5 * max(1.0, abs(g[k]))
+
+
+def test_one_shard_training_equals_a_plain_loop(spark):
+    records = _rows()
+    df = spark.createDataFrame(records, "row int, label int, block int, indices array<int>, values array<double>")
+    shards = sn.shard_rows(df, "row", len(records), rows_per_shard=1000)
+    spec = sn.ClassifierSpec(inputs=12, hidden=(8,), classes=5, activation="tanh")
+    model = sn.ClassifierModel(key=0, spec=spec, fold=1, seed=5)
+    sn.train(shards, [model], max_iter=30, epochs_per_round=7)
+
+    # The same updates written as one loop over the same shard layout.
+    rows = _sparse(sorted(records))
+    train = sn._training_rows(rows, 1)
+    params, m, v, t = sn.init_params(spec, 5), np.zeros(spec.size), np.zeros(spec.size), 0.0
+    for e in range(30):
+        params, m, v, t, _ = sn.local_epoch(spec, params, m, v, t, rows, train, np.random.default_rng([5, e, 0]))
+    assert model.epochs == 30
+    np.testing.assert_allclose(model.params, params, rtol=1e-9, atol=1e-12)
+
+    counts = {(r["truth"], r["predicted"]): r["n"] for r in sn.score(shards, [model]).collect()}
+    which = sn._evaluation_rows(rows, 1)
+    assert sum(counts.values()) == len(which)
+    pred = sn.predict(spec, params, rows, which)
+    for (a, b), n in counts.items():
+        assert n == int(((rows.labels[which] == a) & (pred == b)).sum())
+
+
+def test_several_shards_average_weights_and_learn(spark):
+    records = _rows(400, seed=11)
+    df = spark.createDataFrame(records, "row int, label int, block int, indices array<int>, values array<double>")
+    shards = sn.shard_rows(df, "row", len(records), rows_per_shard=100)
+    assert shards.rdd.getNumPartitions() == 4
+    spec = sn.ClassifierSpec(inputs=12, hidden=(16,), classes=5, activation="relu")
+    models = [sn.ClassifierModel(key=k, spec=spec, fold=None, seed=k) for k in range(2)]
+    sn.train(shards, models, max_iter=60)
+    for m in models:
+        assert 0 < m.epochs <= 60 and len(m.losses) == m.epochs
+        assert m.losses[-1] < m.losses[0]
+    scored = sn.score(shards, models).groupBy("key").agg(
+        F.sum(F.when(F.col("truth") == F.col("predicted"), F.col("n"))).alias("hit"), F.sum("n").alias("n"))
+    n_test = sum(1 for r in records if r[2] == -1)
+    for r in scored.collect():
+        assert r["n"] == n_test
+        assert r["hit"] / r["n"] > 0.4
+
+
+def test_stopping_rule_counts_epochs_without_improvement():
+    stop = sn.Stopping(max_iter=100, tol=0.1, n_iter_no_change=2)
+    best, no_impr = float("inf"), 0
+    seen = []
+    for epoch, loss in enumerate([1.0, 0.95, 0.94, 0.93, 0.5], start=1):
+        best, no_impr, done = stop.step(best, no_impr, epoch, loss)
+        seen.append((no_impr, done))
+    assert seen[:4] == [(0, False), (1, False), (2, False), (3, True)]
