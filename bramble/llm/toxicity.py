@@ -233,7 +233,7 @@ def logistic_curve(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(len(w)), x.T @ (p - toxic) + 0.05 * w)
+        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.002 * np.eye(len(w)), x.T @ (p - toxic) + 0.002 * w)
     return w
 
 
