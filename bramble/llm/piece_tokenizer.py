@@ -153,3 +153,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def encode_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents with their ``ids`` and ``n_tokens``; the text becomes what the ids decode to."""
+    return (with_pieces(docs, "text", model_file(MODEL_FILE), "ids", "text")
+            .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")))

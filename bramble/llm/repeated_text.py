@@ -24,8 +24,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.llm.corpus import read_corpus
@@ -189,48 +190,68 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return spans
 
 
-def _same_text(left: DataFrame, right: DataFrame):
+def _same_text(left: DataFrame, right: DataFrame) -> Column:
     return left["key"].eqNullSafe(right["key"]) & left["digest"].eqNullSafe(right["digest"])
 
 
-def remove_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Cut the repeated bytes out of each text.
+def _repeated_bytes(data: np.ndarray, spans: list | None, length: int) -> np.ndarray:
+    """For each byte whether one of the spans covers it."""
+    change = np.zeros(len(data) + 1, np.int32)
+    for span in spans or ():
+        change[span["start"]] += 1
+        change[span["start"] + span["starts"] + length - 1] -= 1
+    return np.cumsum(change[:-1]) > 0
 
-    ``texts`` has columns key, text and spans (arrays of start and starts). Returns key, n_bytes,
-    n_removed, n_spans and ``kept`` (binary).
-    """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-                data = np.frombuffer(text or b"", np.uint8)
-                change = np.zeros(len(data) + 1, np.int32)
-                for span in spans or ():
-                    change[span["start"]] += 1
-                    change[span["start"] + span["starts"] + length - 1] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                edges = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
-                rows.append((len(data), int(gone.sum()), edges, data[~gone].tobytes()))
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], *[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(columns[3], pa.binary())],
-                ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.mapInArrow(cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
+def left_over(text: Column, spans: Column, length: int) -> Column:
+    """Struct n_bytes, n_removed, n_spans and ``kept``, the bytes that no span covers."""
+    schema = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+
+    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = []
+        for text, spans in zip(texts.to_pylist(), found.to_pylist()):
+            data = np.frombuffer(text or b"", np.uint8)
+            gone = _repeated_bytes(data, spans, length)
+            runs = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
+            rows.append({"n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": runs, "kept": data[~gone].tobytes()})
+        return pa.array(rows, schema)
+
+    return cut(text.cast("binary"), spans)
 
 
-def without_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
-    """For every text what is left of it, with the counts of removed bytes and runs."""
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("digest"),
-                        F.col(text).alias("text"))
-    spans = (repeated_spans(texts, length).groupBy("key", "digest")
-             .agg(F.collect_set(F.struct("start", "starts")).alias("spans")))
-    cut = texts.join(spans.hint("shuffle_hash"), _same_text(texts, spans), "left")
-    return remove_spans(cut.select(texts["key"], F.col("text").cast("binary").alias("text"), "spans"), length)
+def with_left_over(docs: DataFrame, key: str, text: str, name: str, length: int = LENGTH) -> DataFrame:
+    """Add to ``docs`` a struct column ``name`` with what is left of each text; see ``left_over``."""
+    same = F.col(key).cast("long"), F.xxhash64(text)
+    spans = repeated_spans(docs.select(same[0].alias("key"), same[1].alias("digest"), F.col(text).alias("text")), length)
+    spans = spans.groupBy(F.col("key").alias("_span_key"), F.col("digest").alias("_span_digest")).agg(
+        F.collect_set(F.struct("start", "starts")).alias("_spans"))
+    met = docs.join(spans.hint("shuffle_hash"), same[0].eqNullSafe(F.col("_span_key"))
+                    & same[1].eqNullSafe(F.col("_span_digest")), "left")
+    return met.withColumn(name, left_over(F.col(text), F.col("_spans"), length)).drop(
+        "_span_key", "_span_digest", "_spans")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document, how many are repeated elsewhere, and the digest of the rest."""
     docs = read_corpus(spark, data_dir, "documents", "doc_id", "text")
-    return without_repeats(docs, "doc_id", "text").select(
-        F.col("key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return with_left_over(docs, "doc_id", "text", "rest").select(
+        "doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256"))
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents without passages that occur more than once; those with nothing else go.
+
+    A character that a removed passage cuts through goes with it. ``n_chars`` follows the text.
+    """
+    rest = "_rest_of_text"
+
+    @F.pandas_udf("string")
+    def whole_characters(column: pd.Series) -> pd.Series:
+        return column.map(lambda kept: kept.decode("utf-8", "ignore"))
+
+    cut = with_left_over(docs, "doc_id", "text", rest).where(f"{rest}.n_removed = 0 OR octet_length({rest}.kept) > 0")
+    changed = F.col(rest)["n_removed"] > 0
+    text = F.when(changed, whole_characters(F.col(rest)["kept"])).otherwise(F.col("text"))
+    return (cut.withColumn("text", text)
+            .withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).drop(rest))
