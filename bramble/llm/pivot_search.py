@@ -61,13 +61,18 @@ class Best:
         self.least[number[full]] = found[1, full].astype(float)
 
 
+def key_step(length: float) -> float:
+    """Room for the distances from one pivot in the keys: a power of two, so that keys split exactly."""
+    return 2.0 ** math.ceil(math.log2(length * 4))
+
+
 def search_slab(best: Best, queries: np.ndarray, to_pivots: np.ndarray, length: float, slab: tuple) -> None:
     """Offer a slab's rows to all queries, annulus by annulus, leaving out what cannot matter.
 
-    Slab keys hold the pivot's number times ``length`` * 4 plus the distance from it.
+    Slab keys hold the pivot's number times the key step plus the distance from it.
     """
     ids, keys, rows = slab
-    pivot, distance = np.divmod(keys, length * 4)
+    pivot, distance = np.divmod(keys, key_step(length))
     edges = np.union1d(np.arange(0, len(ids), ANNULUS_ROWS), np.flatnonzero(np.diff(pivot)) + 1)
     ends = np.append(edges[1:], len(ids))
     own = to_pivots[:, pivot[edges].astype(int)]
@@ -110,7 +115,7 @@ def top_products(vectors: DataFrame, key: str, vector: str, is_query: Column, k:
             points = matrix(batch["vector"], size)
             far = distances(points, np.sqrt(np.maximum(length ** 2 - (points ** 2).sum(1), 0)))
             nearest = far.argmin(1)
-            keys = nearest * length * 4 + far[np.arange(len(far)), nearest]
+            keys = nearest * key_step(length) + far[np.arange(len(far)), nearest]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(keys, pa.float64()), batch["vector"]],
                                              ["id", "key", "vector"])
 

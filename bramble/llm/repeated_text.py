@@ -187,6 +187,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if block > 1:
             cores = blocks.groupBy("inner").agg(F.sum("copies").alias("uses")).where("uses > 1").select("inner")
             strings = blocks.join(cores, "inner", "left_semi").drop("outer", "inner")
+    spans = outputs.write(spans, "spans")
+    outputs.keep_only("spans")
     return spans
 
 

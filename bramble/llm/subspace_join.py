@@ -85,11 +85,13 @@ def link_near(vectors: DataFrame, key: str, vector: str, cosine: float = COSINE,
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"))
     sound = rows.where(usable("vector") & F.exists("vector", lambda x: x != 0))
     size = common_size(sound, "vector")
+    if not size:
+        return rows.select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
     classes = outputs.write(sound.where(F.size("vector") == size).groupBy("vector").agg(
         F.min("key").alias("lowest"), F.count("*").alias("copies")).where("lowest IS NOT NULL"), "classes")
-    edges = np.linspace(0, size, min(blocks, max(size, 1)) + 1).astype(int)
+    edges = np.linspace(0, size, min(blocks, size) + 1).astype(int)
     cuts = [slice(a, b) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-    turned = rotation(max(size, 1))
+    turned = rotation(size)
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +108,6 @@ def link_near(vectors: DataFrame, key: str, vector: str, cosine: float = COSINE,
         packed = pack(keyed.repartitionByRange("key", "id").sortWithinPartitions("key", "id"), size, SLAB_ROWS)
         packed = packed.withColumn("block", F.lit(block))
         slabs = packed if slabs is None else slabs.unionByName(packed)
-    if slabs is None:
-        return rows.select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
     slabs = outputs.write(slabs, "slabs")
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
