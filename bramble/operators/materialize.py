@@ -20,6 +20,7 @@ class Outputs:
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
         self.folder = folder or run_folder(spark, job)
+        self.written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -30,4 +31,12 @@ class Outputs:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self.written.add(name)
         return self.spark.read.parquet(self.path(name))
+
+    def keep_only(self, *names: str) -> None:
+        """Delete the tables that this object has written, except ``names``, once nothing reads them any more."""
+        for name in self.written.difference(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.written.intersection_update(names)
