@@ -17,10 +17,11 @@ from bramble.sources.schemas import TRAINING_LOG
 from bramble.streaming.changelog import read_log, run_stream, stream_source, write_batch
 
 SOURCE_PATTERN = "training_log.parquet"
+FILES_PER_BATCH = 200
 
 
 def start_training_log_ingest(spark: SparkSession, source_dir: str, folder: str, pattern: str = SOURCE_PATTERN,
-                              files_per_batch: int | None = 1, until_drained: bool = True):
+                              files_per_batch: int | None = FILES_PER_BATCH, until_drained: bool = True):
     """Stream log lines into the current log kept under ``folder``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ import pytest
 
 from bramble.plans import ingest
 from bramble.plans.training_log import TRAINING_LOG_INGEST_SQL
+from bramble.sources.tables import read_table
 from bramble.streaming import reviews as review_streams
 from bramble.streaming import training_log as log_streams
 from tests.oracle import assert_matches, normalise
@@ -77,3 +78,11 @@ def test_registered_stream_jobs_read_the_table_folder(spark, sf_tiny):
     assert_matches(review_streams.review_stream_monthly_counts(spark, sf_tiny), review_streams.MONTHLY_COUNTS_SQL,
                    sf_tiny)
     assert_matches(log_streams.training_log_stream(spark, sf_tiny), TRAINING_LOG_INGEST_SQL, sf_tiny)
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, sf_tiny, tmp_path):
+    for name in ("reviews", "training_log"):
+        read_table(spark, sf_tiny, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (review_streams.review_stream_ingest, log_streams.training_log_stream):
+        one, many = (job(spark, folder) for folder in (sf_tiny, str(tmp_path)))
+        assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
