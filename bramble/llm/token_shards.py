@@ -43,6 +43,15 @@ SHARD_SCHEMA = ("part int, start long, keys binary, displacements binary, finger
                 "offsets binary, lengths binary, width int, payload binary")
 # A token never runs over the place between a character and a space that a character follows.
 _WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
+# Marks that end a word: they are encoded apart from its letters.
+_END_MARKS = ".,;:!?"
+
+
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write each byte as a letter: printable ones as themselves, the rest from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(256 + n) for n, b in enumerate(others)}
 
 
 class ByteTokenizer:
@@ -55,6 +64,9 @@ class ByteTokenizer:
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         self.words = WordCache(self.encode_whole)
+        self.letters = WordCache(self.encode_letters, 200_000)
+        self.marks = WordCache(self.encode_whole)
+        self.byte_letters = _byte_letters()
 
     def encode_whole(self, text: str) -> bytes:
         return self.packed(self.library.encode(text, add_special_tokens=False).ids)
@@ -62,10 +74,25 @@ class ByteTokenizer:
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
+    def encode_letters(self, word: str) -> bytes:
+        """Ids of a space and a word of letters only: one piece, so the merges apply to it directly."""
+        written = f" {word}".encode().decode("latin-1").translate(self.byte_letters)
+        return self.packed([token.id for token in self.library.model.tokenize(written)])
+
     def encode_words(self, words: list[str]) -> list[bytes | None]:
         """Ids of each word with a space before it; None where the space belongs to other white space."""
-        found = self.library.encode_batch([f" {w}" for w in words], add_special_tokens=False)
-        return [self.packed(e.ids) if w and not w[0].isspace() else None for w, e in zip(words, found)]
+        found: dict[str, bytes | None] = {}
+        for word in words:
+            letters = word.rstrip(_END_MARKS)
+            if letters.isalpha():
+                marks = word[len(letters):]
+                found[word] = self.letters[letters] + (self.marks[marks] if marks else b"")
+            elif not word or word[0].isspace():
+                found[word] = None
+        others = [w for w in words if w not in found]
+        encoded = self.library.encode_batch([f" {w}" for w in others], add_special_tokens=False)
+        found.update((w, self.packed(e.ids)) for w, e in zip(others, encoded))
+        return [found[w] for w in words]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [(t or "").split(" ") for t in texts]
