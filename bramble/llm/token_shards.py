@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -39,6 +40,8 @@ MODEL_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_IDS = 2_000_000
 SHARD_DOCUMENTS = 8_192
+# Words whose ids a worker process keeps: about 250 MB when full.
+CACHED_WORDS = 1_000_000
 SHARD_SCHEMA = ("part int, start long, keys binary, displacements binary, fingerprints binary, "
                 "offsets binary, lengths binary, width int, payload binary")
 # A token never runs over the place between a character and a space that a character follows.
@@ -63,8 +66,8 @@ class ByteTokenizer:
         self.library = tokenizers.Tokenizer.from_buffer(model)
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
-        self.words = WordCache(self.encode_whole)
-        self.letters = WordCache(self.encode_letters, 200_000)
+        self.words = WordCache(self.encode_whole, CACHED_WORDS)
+        self.letters = WordCache(self.encode_letters, CACHED_WORDS // 2)
         self.marks = WordCache(self.encode_whole)
         self.byte_letters = _byte_letters()
 
@@ -72,7 +75,7 @@ class ByteTokenizer:
         return self.packed(self.library.encode(text, add_special_tokens=False).ids)
 
     def packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def encode_letters(self, word: str) -> bytes:
         """Ids of a space and a word of letters only: one piece, so the merges apply to it directly."""

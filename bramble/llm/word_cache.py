@@ -14,8 +14,9 @@ from typing import Any
 class WordCache(dict):
     """``cache[word]`` is ``compute(word)``, kept until ``limit`` words are stored.
 
-    A full cache is emptied and fills again, so memory stays bounded however many distinct
-    words there are; values never depend on what is stored.
+    A full cache is emptied (``fill`` keeps the words that it was asked for) and fills again, so
+    memory stays bounded however many distinct words there are; values never depend on what is
+    stored.
     """
 
     def __init__(self, compute: Callable[[Any], Any], limit: int = 400_000):
@@ -30,10 +31,12 @@ class WordCache(dict):
 
     def fill(self, words: Iterable[Any], compute_all: Callable[[list], Iterable[Any]]) -> None:
         """Store the values of all ``words`` at once, for functions that are cheaper on a list."""
-        new = set(words).difference(self)
+        wanted = set(words)
+        new = wanted.difference(self)
         if new:
             if len(self) + len(new) > self.limit:
+                common = {w: self[w] for w in wanted if w in self}
                 self.clear()
-                new = set(words)
+                self.update(common)
             listed = list(new)
             self.update(zip(listed, compute_all(listed)))

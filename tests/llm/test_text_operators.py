@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bramble.llm import (language_id, page_text, piece_tokenizer, repeated_text, shingle_join, source_mixing,
                          token_shards, toxicity)
 from bramble.llm.corpus import model_file
+from bramble.llm.word_cache import WordCache
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, hash string"
 
@@ -106,6 +107,14 @@ def test_token_shards_equal_the_library(spark, texts, monkeypatch):
         start += len(ids)
 
 
+def test_full_word_cache_keeps_the_words_in_use():
+    cache = WordCache(len, limit=4)
+    cache.fill(["a", "bb", "ccc"], lambda words: map(len, words))
+    cache.fill(["a", "dddd", "eeeee"], lambda words: map(len, words))
+    assert cache == {"a": 1, "dddd": 4, "eeeee": 5}
+    assert cache["bb"] == 2
+
+
 def test_perfect_hash_is_minimal_and_knows_strangers():
     keys = np.random.default_rng(0).integers(-2**62, 2**62, 5000)
     displacements, slots = token_shards.perfect_hash(keys)
