@@ -110,7 +110,7 @@ def test_token_shards_equal_the_library(spark, texts, monkeypatch):
 def test_full_word_cache_keeps_the_words_in_use():
     cache = WordCache(len, limit=4)
     cache.fill(["a", "bb", "ccc"], lambda words: map(len, words))
-    cache.fill(["a", "dddd", "eeeee"], lambda words: map(len, words))
+    cache.fill(iter(["a", "dddd", "eeeee"]), lambda words: map(len, words))
     assert cache == {"a": 1, "dddd": 4, "eeeee": 5}
     assert cache["bb"] == 2
 
