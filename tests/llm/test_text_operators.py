@@ -80,6 +80,17 @@ def test_family_of_several_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_repeated_rows_and_ids_leave_one_of_each(spark):
+    long, other, near = words(31, 200), words(32, 200), words(33, 200)
+    rows = [(1, long), (1, long), (None, other), (None, other), (2, near), (3, near + " zz"), (3, words(34, 200)), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), 0.5, "x") for i, t in rows], SCHEMA)
+    kept = shingle_join.keep_one_of_each(spark, docs, "")
+    wanted = sorted([long, other, near, words(34, 200), ""])
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == wanted
+    assert sorted(r.text or "" for r in repeated_text.remove_repeats(spark, kept, "").collect()) == wanted
+
+
 def test_pieces_equal_the_library(spark, texts):
     import sentencepiece
 
