@@ -10,10 +10,11 @@ values with a fixed set of landmark words; a linear machine on that map is linea
 subsequences as well, so it folds into one weight per subsequence (``32**4`` weights, 4 MB).
 
 Only whole texts carry labels. Training is therefore on witnesses: the few words of each
-labelled text that speak most for toxicity, by how much more often their letter groups occur in
-toxic than in clean texts. A text is then judged by its strongest word and by the mean of its
-strongest few, turned into a probability by a logistic curve fitted on texts that the machine
-did not see.
+labelled text that speak most for toxicity, by how much larger a share of the words holds their
+letter groups in toxic than in clean texts. Shares also show stems that clean texts use now and
+then and toxic ones all the time. A text is judged by its strongest word, the mean of its
+strongest few and how densely toxic words stand in it, turned into a probability by a logistic
+curve fitted on texts that the machine did not see.
 
 The fit uses a bounded sample of about ``SAMPLE_TEXTS`` labelled texts, half of them toxic.
 Null and empty texts score as the mildest word does. With labels of only one kind, or none,
@@ -43,8 +44,10 @@ LANDMARKS = 256
 SPAN, DECAY = 7, 0.5
 THRESHOLD = 0.7
 MILDEST = -3.0
-# Letter groups that count as evidence: their least share of toxic texts, and log odds against clean ones.
+# Letter groups that count as evidence: their least share of toxic texts, and log odds of their share of the words.
 EVIDENCE_SHARE, EVIDENCE_ODDS = 0.03, 2.5
+# Shares of words are summed in millionths, so that sums do not depend on their order; half a word of a usual text.
+_WHOLE, _HALF_WORD = 1_000_000, 2_500
 SYMBOLS = 32
 _GROUPS = SYMBOLS ** 4
 _START, _SKIP = 0, 255
@@ -144,10 +147,14 @@ def letter_evidence(words: list[str], odds: np.ndarray) -> np.ndarray:
     return found
 
 
-def strongest_words(scores: np.ndarray) -> tuple[float, float]:
-    """The highest score, and the mean of the few highest."""
+def text_evidence(scores: np.ndarray) -> tuple[float, float, float]:
+    """Of a text's distinct words the highest score, the mean of the few highest, and their toxic density.
+
+    The density is the sum of the scores above 0 per 1,000 words, on a log scale that starts at 0.
+    """
     best = np.sort(np.append(scores, [MILDEST] * WITNESSES))[-WITNESSES:]
-    return float(best[-1]), float(best.mean())
+    density = 1000 * np.maximum(scores, 0).sum() / max(len(scores), 1)
+    return float(best[-1]), float(best.mean()), float(np.log1p(density))
 
 
 def _witnesses(texts: DataFrame, odds: np.ndarray) -> dict[str, bool]:
@@ -169,27 +176,34 @@ def _witnesses(texts: DataFrame, odds: np.ndarray) -> dict[str, bool]:
 
 
 def _letter_group_odds(texts: DataFrame) -> np.ndarray:
-    """Log odds of the four-letter groups that are evidence, weighted by the texts that hold them."""
+    """Log odds of the four-letter groups that are evidence, weighted by the toxic texts that hold them.
+
+    The odds compare the mean share of a text's distinct words that hold the group.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros((2, _GROUPS + 1), np.int32)
+        shares, uses = np.zeros((2, _GROUPS + 1), np.int64), np.zeros(_GROUPS + 1, np.int32)
         for batch in batches:
             for words, toxic in zip(batch["words"], batch["toxic"]):
-                found[toxic, np.unique(subsequences(list(words), contiguous=True)[1])] += 1
-                found[toxic, -1] += 1
-        held = np.flatnonzero(found.any(0))
-        yield pd.DataFrame({"letters": held, "clean": found[0, held], "toxic": found[1, held]})
-
-    sums = (texts.mapInPandas(count, "letters int, clean long, toxic long").groupBy("letters")
-            .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+                owner, group, _ = subsequences(list(words), contiguous=True)
+                groups, holders = np.unique(np.unique(owner * _GROUPS + group) % _GROUPS, return_counts=True)
+                shares[toxic, groups] += holders * _WHOLE // max(len(words), 1)
+                shares[toxic, -1] += _WHOLE
+                uses[groups] += toxic
+        held = np.flatnonzero(shares.any(0))
+        yield pd.DataFrame({"letters": held, "clean": shares[0, held], "toxic": shares[1, held], "uses": uses[held]})
+
+    sums = (texts.mapInPandas(count, "letters int, clean long, toxic long, uses long").groupBy("letters")
+            .agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "uses")]))
     total = sums.where(F.col("letters") == _GROUPS).first()
     odds = np.zeros(_GROUPS, np.float32)
     if total is None or not total.clean or not total.toxic:
         return odds
-    gain = F.log((F.col("toxic") + 0.5) / (total.toxic + 1)) - F.log((F.col("clean") + 0.5) / (total.clean + 1))
-    found = (sums.where((F.col("letters") < _GROUPS) & (F.col("toxic") >= max(3, EVIDENCE_SHARE * total.toxic)))
-             .select("letters", "toxic", gain.alias("gain")).where(F.col("gain") > EVIDENCE_ODDS))
+    gain = (F.log((F.col("toxic") + _HALF_WORD) / total.toxic) - F.log((F.col("clean") + _HALF_WORD) / total.clean))
+    least = max(3, EVIDENCE_SHARE * total.toxic / _WHOLE)
+    found = (sums.where((F.col("letters") < _GROUPS) & (F.col("uses") >= least))
+             .select("letters", "uses", gain.alias("gain")).where(F.col("gain") > EVIDENCE_ODDS))
     for r in found.collect():
-        odds[r.letters] = r.gain * np.sqrt(r.toxic)
+        odds[r.letters] = r.gain * np.sqrt(r.uses)
     return odds
 
 
@@ -214,17 +228,17 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, key: str, text: str, label
     words = sorted(witnesses)
     toxic = np.array([witnesses[w] for w in words], bool)
     if not toxic.any() or toxic.all():
-        return np.zeros(_GROUPS, np.float32), MILDEST, np.array([0.0, 0.0, -np.inf])
+        return np.zeros(_GROUPS, np.float32), MILDEST, np.array([0.0, 0.0, 0.0, -np.inf])
     weights, bias = train_machine(words, toxic)
     shared = texts.sparkSession.sparkContext.broadcast((weights, bias))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = [strongest_words(word_scores(list(words), *shared.value)) for words in batch["words"]]
-            yield pd.DataFrame(pairs, columns=["highest", "mean"]).assign(toxic=batch["toxic"].to_numpy())
+            found = [text_evidence(word_scores(list(words), *shared.value)) for words in batch["words"]]
+            yield pd.DataFrame(found, columns=["highest", "mean", "density"]).assign(toxic=batch["toxic"].to_numpy())
 
-    held = sample.where("fold = 0").mapInPandas(judge, "highest double, mean double, toxic int").toPandas()
-    return weights, bias, logistic_curve(held[["highest", "mean"]].to_numpy(), held["toxic"].to_numpy(float))
+    held = sample.where("fold = 0").mapInPandas(judge, "highest double, mean double, density double, toxic int").toPandas()
+    return weights, bias, logistic_curve(held[["highest", "mean", "density"]].to_numpy(), held["toxic"].to_numpy(float))
 
 
 def logistic_curve(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -264,7 +278,7 @@ def toxicity(model: tuple[np.ndarray, float, np.ndarray], df: DataFrame, text: s
             for words in split:
                 # Only distinct words count; few words of a text reach the highest scores.
                 scores = np.fromiter(map(known.__getitem__, set(words)), float)
-                logits.append(np.dot([*strongest_words(scores), 1.0], curve))
+                logits.append(np.dot([*text_evidence(scores), 1.0], curve))
         return pd.Series(1 / (1 + np.exp(-np.clip(logits, -700, 700))))
 
     return score(F.col(text))

@@ -165,6 +165,22 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert max(s for i, s in enumerate(got[:100]) if i % 4) < 0.5 and max(got[102:]) < 0.5
 
 
+def test_toxicity_by_how_often_a_stem_occurs(spark):
+    # A made-up stem stands for toxic words: most clean texts use it once, toxic ones 16 times.
+    texts = []
+    for i in range(400):
+        ends = words(2000 + i, 16, "ab").split()
+        texts.append(" ".join([words(i, 60)] + ["qumox" + e for e in (ends if i % 4 == 0 else ends[:i % 2])]))
+    sets = spark.createDataFrame([(int(i % 4 == 0), sorted(set(t.split()))) for i, t in enumerate(texts)], "toxic int, words array<string>")
+    assert toxicity.letter_evidence(["qumox"], toxicity._letter_group_odds(sets))[0] > 0
+    docs = corpus(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, "doc_id", "text", "toxic")
+    scored = docs.where("doc_id >= 300").select("doc_id", toxicity.toxicity(model, docs, "text").alias("s"))
+    got = [r.s for r in scored.orderBy("doc_id").collect()]
+    assert min(got[::4]) > 0.7 and max(s for i, s in enumerate(got) if i % 4) < 0.5
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, f"s{i % 5 % 2}", None if i % 7 == 0 else "en", 1 + i % 9) for i in range(4000)]
     docs = spark.createDataFrame(rows, "id long, source string, lang string, n int")
