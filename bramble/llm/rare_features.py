@@ -18,6 +18,7 @@ text shorter than a window is one feature. Texts are read whole, long ones in ov
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ from bramble.llm.hashing import mix
 WINDOW = 32  # bytes of a feature
 RUN = 32  # neighbouring windows of which one is selected; a power of two, at most WINDOW
 PIECE = 1 << 17  # bytes handled at a time
+ROWS = 500  # texts handled at a time
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 FEATURE_BITS = 5
@@ -178,7 +180,8 @@ def corpus_ranks(texts: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            total += level_counts([t or b"" for t in batch[0].cast(pa.binary()).to_pylist()])
+            for start in range(0, batch.num_rows, ROWS):
+                total += level_counts([t.encode() if t else b"" for t in batch[0].slice(start, ROWS).to_pylist()])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(total)], ["level", "n"])
 
     counted = texts.select(text).mapInArrow(count, "level long, n long").groupBy("level").agg(F.sum("n").alias("n"))
@@ -197,49 +200,57 @@ def fingerprint(text: Column | str, ranks: np.ndarray) -> Column:
     return digest(text)
 
 
-@F.pandas_udf(T.DoubleType())
-def fingerprint_likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([likeness(a, b) for a, b in zip(left, right)], dtype=float)
+def in_ring(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """``rows`` sorted by a whole-number ``key``, so that in a partition every row is followed by its successor.
 
-
-def in_ring(rows: DataFrame, key: str, text: str) -> tuple[DataFrame, Window]:
-    """``rows`` dealt to ranges of a whole-number ``key``, and a window in which every row is followed by its successor.
-
-    Rows are ordered by key (null first), then by text; the last row's successor is the first. Each range ends
-    with a copy of the next range's first row, marked ``border``, so no range needs to see another.
+    Rows are ordered by key (null first), then by text; the last row's successor is the first. Each partition
+    ends with a copy of the next one's first row, marked ``border``, so no partition needs to see another.
     """
+    spark = rows.sparkSession
     ordered = rows.withColumn("at", F.coalesce(F.col(key).cast("long"), F.lit(-2**63)))
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = ordered.select(F.col("at").cast("double").alias("cut")).approxQuantile("cut", [i / ranges for i in range(1, ranges)], 0.001)
+    ordered = ordered.withColumn("cut", F.col("at").cast("double"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = ordered.approxQuantile("cut", [i / ranges for i in range(1, ranges)], 0.001)
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    number = F.lit(0.0)
     if len(splits) > 2:
-        ordered = Bucketizer(splits=splits, inputCol="cut", outputCol="range").transform(
-            ordered.withColumn("cut", F.col("at").cast("double"))).drop("cut")
-    else:
-        ordered = ordered.withColumn("range", F.lit(0.0))
+        ordered, number = Bucketizer(splits=splits, inputCol="cut", outputCol="bucket").transform(ordered), F.col("bucket")
+    ordered = ordered.withColumn("range", number.cast("int")).select(*rows.columns, "at", "range")
     firsts = sorted((r["range"], r["at"]) for r in ordered.groupBy("range").agg(F.min("at").alias("at")).collect())
     before = [(firsts[i - 1][0], at) for i, (_, at) in enumerate(firsts)]  # one row for each range
-    borders = rows.sparkSession.createDataFrame(before, "before double, at long")
     leading = Window.partitionBy("before").orderBy(text)
-    heads = (ordered.join(F.broadcast(borders), "at").withColumn("n", F.row_number().over(leading)).where("n = 1")
+    heads = (ordered.join(F.broadcast(spark.createDataFrame(before, "before int, at long")), "at")
+             .withColumn("n", F.row_number().over(leading)).where("n = 1")
              .withColumn("range", F.col("before")).select(*ordered.columns, F.lit(True).alias("border")))
     ring = ordered.withColumn("border", F.lit(False)).unionByName(heads)
-    ring = ring.withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy("border", "at", text))).drop("at")
-    return ring, Window.partitionBy("range").orderBy("place")
+    return ring.repartitionById(len(splits) - 1, F.col("range")).sortWithinPartitions("border", "at", text).drop("at", "range")
+
+
+COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+            "near_edited double, near_next double")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and a copy whose second half comes from the next document, and compare them."""
     docs = read_corpus(spark, data_dir, "documents", "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
     ranks = corpus_ranks(docs, "text")
-    ring, following = in_ring(docs, "doc_id", "text")
-    half = F.expr("cast(length(text) div 2 as int)")
-    paired = ring.withColumn("next", F.coalesce(F.lead("text").over(following), F.lit("")))
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
-    printed = paired.withColumn("edited", edited).select(
-        "doc_id", "range", "place", "border", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("text", ranks).alias("fingerprint"), fingerprint("edited", ranks).alias("edited_fingerprint"))
-    compared = printed.withColumn("next", F.lead("fingerprint").over(following)).where(~F.col("border"))
-    return compared.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                           fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                           fingerprint_likeness("fingerprint", "next").alias("near_next"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []  # the last row, until its successor comes
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                block = pa.concat_batches([*held, batch.slice(start, ROWS)])
+                held = [block.slice(block.num_rows - 1)]
+                texts = block["text"].to_pylist()
+                prints = fingerprints([t.encode() for t in texts], ranks)
+                edited = [(a[:len(a) - len(a) // 2] + b[:len(a) // 2]).encode() for a, b in zip(texts, texts[1:])]
+                edited_prints = fingerprints(edited, ranks)
+                yield pa.RecordBatch.from_arrays([
+                    block["doc_id"].slice(0, len(edited)), pa.array(map(len, texts[:-1]), pa.int64()),
+                    pa.array([hashlib.sha256(e).hexdigest() for e in edited], pa.string()), pa.array(prints[:-1], pa.string()),
+                    pa.array(edited_prints, pa.string()), pa.array(map(likeness, prints, edited_prints), pa.float64()),
+                    pa.array(map(likeness, prints, prints[1:]), pa.float64())],
+                    ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    # A partition's last row is its border row, which has no successor and is not returned.
+    return in_ring(docs, "doc_id", "text").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(compare, COMPARED)

@@ -54,7 +54,8 @@ ODD = [(i * 7 % 61, prose(i, i)) for i in range(61)] + [(None, "no id, but a tex
 
 @pytest.mark.parametrize("rows", [ODD + [(5, "same id"), (6, "again"), (6, "again")], [(1, "alone, with a few words in it")], []],
                          ids=["many", "lone", "none"])
-def test_documents_are_paired_in_order(spark, tmp_path, rows):
+def test_documents_are_paired_in_order(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(rf, "ROWS", 3)
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     got = rf.document_fingerprints(spark, str(tmp_path)).collect()
     ordered = sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
@@ -65,3 +66,11 @@ def test_documents_are_paired_in_order(spark, tmp_path, rows):
         expected.append((i, len(text), hashlib.sha256(edited.encode()).hexdigest()))
     assert sorted((tuple(r)[:3] for r in got), key=str) == sorted(expected, key=str)
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
+
+
+def test_fingerprint_column(spark):
+    texts = [prose(8, 90), None, ""]
+    ranks = rf.rarity_ranks(rf.level_counts([prose(9, 500).encode()]))
+    rows = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = [r[0] for r in rows.orderBy("doc_id").select(rf.fingerprint("text", ranks)).collect()]
+    assert got == rf.fingerprints([(t or "").encode() for t in texts], ranks)
