@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from bramble.llm.corpus import read_corpus
 
 KEPT, OPEN = "+", "?"
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
+# A comment, a tag (its slash, name and attributes), a declaration, or text. Quotes only count after an equals sign.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?][^>]*+>|[^<]++|<""",
                     re.DOTALL)
 _RAW = frozenset("script style noscript template textarea svg iframe object math".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -37,18 +39,34 @@ _BLOCKS = frozenset("""address article aside blockquote body br caption center d
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol option p pre section summary
     table tbody td tfoot th thead title tr ul""".split())
 _BOILERPLATE = frozenset("nav header footer aside form button select dialog head menu".split())
-_BOILERPLATE_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|
-    comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|
-    sidebar|social|sponsor\w*|subscribe)\b""", re.IGNORECASE | re.VERBOSE)
+# Elements that hold the page or its article: their names describe the page, not a part to leave out.
+_WHOLE = frozenset("html body main article".split())
+_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'][^\s]*))""", re.IGNORECASE)
+_BOILERPLATE_NAME = re.compile(r"""ads?|advert.*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav.*|
+    newsletter|notice|popup|promo.*|related|share|sidebar|social|sponsor.*|subscribe""", re.IGNORECASE | re.VERBOSE)
+# Words that make a name say how a page is set up, as in ``no-sidebar`` or ``comments-open``.
+_STATES = frozenset("no not has with without open closed on off enabled disabled".split())
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
 
+def _named_boilerplate(attributes: str) -> bool:
+    """Whether a class, id or role is called after something that does not belong to an article."""
+    for values in _NAMES.findall(attributes):
+        for name in "".join(values).split():
+            words = re.split("[-_:]+", name.lower())
+            if _STATES.isdisjoint(words) and any(map(_BOILERPLATE_NAME.fullmatch, words)):
+                return True
+    return False
+
+
 def page_lines(page: str | None) -> list[str]:
     """The page's text lines in order, each led by its mark: ``+`` kept for certain, ``?`` left open."""
     page = page or ""
     lines: list[tuple[bool, str]] = []
     words: list[str] = []
     stack: list[tuple[str, bool]] = []  # open elements, and whether they began boilerplate
+    still_open: Counter[str] = Counter()
+    last_end = page.rfind(">")
     dropped = articles = at = 0
     found_article = False
 
@@ -58,7 +76,10 @@ def page_lines(page: str | None) -> list[str]:
         if text and not dropped:
             lines.append((articles > 0, text))
 
-    while token := _TOKEN.match(page, at):
+    while at < len(page):
+        if at > last_end and page[at] == "<" and page[at + 1:at + 2].strip(" \t\n=<0123456789"):
+            break  # a tag that never ends
+        token = _TOKEN.match(page, at)
         at = token.end()
         name = (token[2] or "").lower()
         if not name:
@@ -68,9 +89,10 @@ def page_lines(page: str | None) -> list[str]:
         if name in _BLOCKS:
             close_line()
         if token[1]:
-            if any(open_name == name for open_name, _ in stack):
+            if still_open[name]:
                 while True:
                     open_name, began = stack.pop()
+                    still_open[open_name] -= 1
                     dropped -= began
                     articles -= open_name in ("article", "main")
                     if open_name == name:
@@ -79,8 +101,10 @@ def page_lines(page: str | None) -> list[str]:
             end = re.compile(f"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name not in _VOID and not token[3].endswith("/"):
-            began = bool(name in _BOILERPLATE or _BOILERPLATE_NAME.search(token[3]) or _HIDDEN.search(token[3]))
+            began = name not in _WHOLE and bool(
+                name in _BOILERPLATE or _named_boilerplate(token[3]) or _HIDDEN.search(token[3]))
             stack.append((name, began))
+            still_open[name] += 1
             dropped += began
             if name in ("article", "main"):
                 articles += 1
