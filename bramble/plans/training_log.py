@@ -10,6 +10,9 @@ repeated key shrinks map-side.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +25,8 @@ from bramble.sources.tables import read_table
 LOG_KEY = ["run_id", "fold", "epoch", "split", "metric"]
 SERIES_KEY = ["run_id", "fold", "split", "metric"]
 LOG_COLUMNS = LOG_KEY + ["value", "logged_at"]
+# Epochs of a series that one task smooths at a time.
+CHUNK_EPOCHS = 1000
 
 
 def current_log_of(log: DataFrame) -> DataFrame:
@@ -63,12 +68,13 @@ SELECT run_id, epoch, CAST(count(*) AS INTEGER) AS folds, avg(value) AS val_mae
 FROM L WHERE split = 'validation' AND metric = 'mae' AND fold IS NOT NULL GROUP BY run_id, epoch"""
 
 
-def exponential_smoothing(values: np.ndarray, factor: float) -> np.ndarray:
-    """s[0] = x[0]; s[t] = factor * s[t-1] + (1 - factor) * x[t]. A NaN carries forward."""
+def exponential_smoothing(values: np.ndarray, factor: float, before: float | None = None) -> np.ndarray:
+    """s[t] = factor * s[t-1] + (1 - factor) * x[t]. A NaN carries forward. ``before`` is the smoothed
+    value before the first one; without it s[0] = x[0]."""
     out = np.empty(len(values), dtype=float)
-    s = 0.0
+    s = before
     for t, x in enumerate(values):
-        s = x if t == 0 else factor * s + (1.0 - factor) * x
+        s = x if s is None else factor * s + (1.0 - factor) * x
         out[t] = s
     return out
 
@@ -84,25 +90,58 @@ def _restore_nan(columns):
     return [F.when(F.col(f"{c}_nan"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c) for c in columns]
 
 
-def ema_smooth_of(current: DataFrame, factor: float = 0.9) -> DataFrame:
+def ema_smooth_of(current: DataFrame, factor: float = 0.9, chunk_epochs: int = CHUNK_EPOCHS) -> DataFrame:
     """Smoothed value of every series (run_id, fold, split, metric) in epoch order.
 
-    The recursion is sequential within a series, so each series is one group
-    of ``applyInPandas`` (a series is one training curve: its epochs), and
-    series are spread over tasks by their key.
+    A series is cut into chunks of ``chunk_epochs`` epochs. Smoothing a chunk turns the value before it, s,
+    into decay * s + gain, so one row per chunk is enough to find the value before every chunk; then all
+    chunks are smoothed side by side. A long series is never in one task.
     """
+    chunk = F.floor(F.col("epoch") / F.lit(chunk_epochs))
+    current = current.withColumn("chunk", chunk)
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values("epoch")["value"].to_numpy(dtype=float)
+        out = pdf[[*SERIES_KEY, "chunk"]].iloc[:1].copy()
+        out["fold"] = out["fold"].astype("Int32")
+        out["opening"] = exponential_smoothing(x, factor)[-1]
+        out["decay"], out["gain"] = factor ** len(x), exponential_smoothing(x, factor, 0.0)[-1]
+        return _nan_flags(out, ["opening", "gain"])
+
+    def enter(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("chunk")
+        pdf["fold"] = pdf["fold"].astype("Int32")
+        entries, s = [], None
+        for row in pdf.itertuples():
+            entries.append(s)
+            opening = float("nan") if row.opening_nan else row.opening
+            gain = float("nan") if row.gain_nan else row.gain
+            s = opening if s is None else row.decay * s + gain
+        pdf["first"] = [e is None for e in entries]
+        pdf["before"] = [0.0 if e is None else e for e in entries]
+        return _nan_flags(pdf[[*SERIES_KEY, "chunk", "first", "before"]], ["before"])
+
+    key = "run_id bigint, fold int, split string, metric string, chunk bigint"
+    summaries = current.select(*SERIES_KEY, "chunk", "epoch", "value").groupBy(*SERIES_KEY, "chunk").applyInPandas(
+        summarise, f"{key}, opening double, decay double, gain double, opening_nan boolean, gain_nan boolean")
+    entries = summaries.groupBy(*SERIES_KEY).applyInPandas(enter, f"{key}, first boolean, before double, before_nan boolean")
+    entries = entries.select(*[F.col(c).alias(f"_{c}") for c in [*SERIES_KEY, "chunk"]], "first", "before", "before_nan")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*SERIES_KEY, "chunk"]]
+    entered = current.join(entries, reduce(and_, same))
     schema = ("run_id bigint, fold int, split string, metric string, epoch int, value double, smoothed double, "
               "value_nan boolean, smoothed_nan boolean")
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("epoch")
         pdf["fold"] = pdf["fold"].astype("Int32")
-        pdf["smoothed"] = exponential_smoothing(pdf["value"].to_numpy(dtype=float), factor)
+        first, before, lost = pdf[["first", "before", "before_nan"]].iloc[0]
+        pdf["smoothed"] = exponential_smoothing(pdf["value"].to_numpy(dtype=float), factor,
+                                                None if first else float("nan") if lost else before)
         return _nan_flags(pdf[["run_id", "fold", "split", "metric", "epoch", "value", "smoothed"]],
                           ["value", "smoothed"])
 
-    smoothed = (current.select(*SERIES_KEY, "epoch", "value")
-                .groupBy(*SERIES_KEY).applyInPandas(smooth, schema))
+    smoothed = (entered.select(*SERIES_KEY, "chunk", "epoch", "value", "first", "before", "before_nan")
+                .groupBy(*SERIES_KEY, "chunk").applyInPandas(smooth, schema))
     return smoothed.select(*SERIES_KEY, "epoch", *_restore_nan(["value", "smoothed"]))
 
 
@@ -197,8 +236,8 @@ def cv_results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("fold").cast("int").alias("folds"),
         mean_of("train", "loss").alias("train_loss"), mean_of("train", "mae").alias("train_mae"),
         mean_of("validation", "loss").alias("val_loss"), mean_of("validation", "mae").alias("val_mae"))
-    missing = F.col("val_mae").isNull() | F.isnan("val_mae")
-    order = Window.orderBy(missing.asc(), F.col("val_mae").asc(), F.col("run_id").asc())
+    known = F.when(~F.isnan("val_mae"), F.col("val_mae"))
+    order = Window.orderBy(known.asc_nulls_last(), F.col("run_id").asc())
     return runs.select("*", F.row_number().over(order).cast("int").alias("rank"))
 
 
@@ -210,7 +249,7 @@ CV_RESULTS_SUMMARY_SQL = f"""WITH {FINAL_VALUES_CTE}, r AS (
     avg(value) FILTER (WHERE split = 'validation' AND metric = 'mae') AS val_mae
   FROM fv GROUP BY run_id
 )
-SELECT *, CAST(row_number() OVER (ORDER BY (val_mae IS NULL OR isnan(val_mae)), val_mae, run_id) AS INTEGER) AS rank
+SELECT *, CAST(row_number() OVER (ORDER BY CASE WHEN NOT isnan(val_mae) THEN val_mae END NULLS LAST, run_id) AS INTEGER) AS rank
 FROM r"""
 
 

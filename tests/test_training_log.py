@@ -43,3 +43,18 @@ def test_relogged_epoch_keeps_latest_line_and_largest_tie(spark):
                                      "ts string").selectExpr("*", "CAST(ts AS TIMESTAMP_NTZ) AS logged_at").drop("ts")
     got = {(r["fold"], r["epoch"]): r["value"] for r in tl.current_log_of(df).collect()}
     assert got[(0, 1)] == 4.0 and math.isnan(got[(0, 2)]) and got[(None, 1)] == 7.0
+
+
+def test_long_series_smooth_alike_in_chunks(spark):
+    # Made-up curves: one with a NaN in the middle, one of the final fit (no fold) with gaps between epochs.
+    rng = np.random.default_rng(3)
+    curves = {0: rng.normal(size=100), None: rng.normal(size=40), 1: rng.normal(size=30)}
+    curves[1][17] = float("nan")
+    rows = [(1, fold, 3 * e + 1, "train", "loss", float(v)) for fold, values in curves.items()
+            for e, v in enumerate(values)]
+    log = spark.createDataFrame(rows, "run_id long, fold int, epoch int, split string, metric string, value double")
+    got = {(r["fold"], r["epoch"]): r["smoothed"] for r in tl.ema_smooth_of(log, 0.9, chunk_epochs=7).collect()}
+    assert len(got) == len(rows)
+    for fold, values in curves.items():
+        want = tl.exponential_smoothing(values, 0.9)
+        assert [got[(fold, 3 * e + 1)] for e in range(len(values))] == pytest.approx(list(want), nan_ok=True)
