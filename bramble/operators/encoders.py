@@ -38,8 +38,7 @@ def fit_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     (when it occurs) as the last category."""
     pairs = long_form(df.select(*columns), [], columns).distinct()
     known = pairs.where(F.col("value").isNotNull())
-    numbered = with_position(known, ["value"], string_range_key(F.col("value")), partition_by=["column"],
-                             name="slot")
+    numbered = with_position(known, ["value"], "value", partition_by=["column"], name="slot")
     sizes = known.groupBy("column").agg(F.count("*").alias("n"))
     nulls = (pairs.where(F.col("value").isNull()).select("column")
              .join(sizes, "column", "left")

@@ -1,10 +1,10 @@
 """Principal component analysis of fixed-length vectors held in an array column.
 
 Fitting makes two passes over the rows. The first sums the vectors per
-partition (one d-vector per partition) for the mean. The second adds up the
-centred cross products X'X per partition with NumPy and emits them as square
-tiles; a grouped sum per tile reduces the partitions' tiles, so the driver
-receives one d x d covariance (its size depends on the vector width, never on
+partition for the mean. The second adds up the centred cross products X'X per
+partition with NumPy and emits them as square tiles. Sums and tiles of the
+partitions are added up in a tree, so the driver receives one d-vector and one
+d x d covariance (its size depends on the vector width, never on
 the row count) and solves the symmetric eigenproblem. Projection and
 reconstruction are Arrow-batched UDFs with the components broadcast: their
 size is k x d, fixed by the parameters.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TILE = 256
+MERGED_AT_ONCE = 32
 
 
 @dataclass
@@ -42,52 +43,70 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=float) for v in series]) if len(series) else np.empty((0, 0))
 
 
-def _column_sums(df: DataFrame, col: str) -> tuple[int, np.ndarray | None]:
-    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType()))])
+def _added(parts: DataFrame, keys: list[str], n_parts: int) -> DataFrame:
+    """Add up the arrays ``g`` of equal ``keys`` over the parts (numbered by ``part``) in a tree: a task
+    receives at most MERGED_AT_ONCE arrays of one key, however many parts there are."""
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[:1].copy()
+        first["g"] = [np.sum(np.stack(pdf["g"].to_numpy()), axis=0)]
+        return first
+
+    while n_parts > 1:
+        n_parts = -(-n_parts // MERGED_AT_ONCE)
+        parts = (parts.withColumn("part", F.floor(F.col("part") / MERGED_AT_ONCE).cast("int") % n_parts)
+                 .groupBy(*keys, "part").applyInPandas(add, parts.schema))
+    return parts
+
+
+def _parts(df: DataFrame, col: str) -> tuple[DataFrame, int]:
+    """The vectors with the number of their partition, and the number of partitions."""
+    numbered = df.select(col, F.spark_partition_id().alias("part"))
+    last = numbered.agg(F.max("part")).collect()[0][0]
+    return numbered, 0 if last is None else last + 1
+
+
+def _column_sums(numbered: DataFrame, col: str, n_parts: int) -> tuple[int, np.ndarray | None]:
+    """Row count and the vectors' sum."""
 
     def partial(batches):
-        n, s = 0, None
+        s, part = None, 0
         for b in batches:
             x = _stack(b[col])
             if len(x):
-                n += len(x)
-                s = x.sum(axis=0) if s is None else s + x.sum(axis=0)
-        if n:
-            yield pd.DataFrame({"n": [n], "s": [s.tolist()]})
-
-    parts = df.select(col).mapInPandas(partial, schema).collect()
-    if not parts:
+                part = b["part"].iloc[0]
+                own = np.append(x.sum(axis=0), len(x))
+                s = own if s is None else s + own
+        if s is not None:
+            yield pd.DataFrame({"part": [part], "g": [s]})
+
+    total = _added(numbered.mapInPandas(partial, "part int, g array<double>"), [], n_parts).collect()
+    if not total:
         return 0, None
-    n = sum(p["n"] for p in parts)
-    s = np.sum([np.asarray(p["s"]) for p in parts], axis=0)
-    return n, s
+    s = np.asarray(total[0]["g"])
+    return int(s[-1]), s[:-1]
 
 
-def _covariance(df: DataFrame, col: str, mean: np.ndarray, n: int) -> np.ndarray:
+def _covariance(numbered: DataFrame, col: str, n_parts: int, mean: np.ndarray, n: int) -> np.ndarray:
     d = len(mean)
-    spark = df.sparkSession
-    mean_bc = spark.sparkContext.broadcast(mean)
-    schema = T.StructType([T.StructField("ti", T.IntegerType()), T.StructField("tj", T.IntegerType()),
-                           T.StructField("g", T.ArrayType(T.DoubleType()))])
+    mean_bc = numbered.sparkSession.sparkContext.broadcast(mean)
 
     def partial(batches):
-        g = None
+        g, part = None, 0
         for b in batches:
             x = _stack(b[col])
             if len(x):
+                part = b["part"].iloc[0]
                 x = x - mean_bc.value
                 g = x.T @ x if g is None else g + x.T @ x
         if g is None:
             return
-        rows = [(i, j, g[i:i + TILE, j:j + TILE].ravel().tolist())
-                for i in range(0, d, TILE) for j in range(i, d, TILE)]
-        yield pd.DataFrame(rows, columns=["ti", "tj", "g"])
-
-    def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.asarray(v) for v in pdf["g"]], axis=0)
-        return pd.DataFrame({"ti": [pdf["ti"].iloc[0]], "tj": [pdf["tj"].iloc[0]], "g": [total.tolist()]})
+        for i in range(0, d, TILE):
+            starts = range(i, d, TILE)
+            yield pd.DataFrame({"ti": i, "tj": list(starts), "part": part,
+                                "g": [g[i:i + TILE, j:j + TILE].ravel() for j in starts]})
 
-    tiles = df.select(col).mapInPandas(partial, schema).groupBy("ti", "tj").applyInPandas(add, schema).collect()
+    tiles = _added(numbered.mapInPandas(partial, "ti int, tj int, part int, g array<double>"), ["ti", "tj"], n_parts).collect()
     gram = np.zeros((d, d))
     for t in tiles:
         i, j = t["ti"], t["tj"]
@@ -105,7 +124,8 @@ def fit_pca(df: DataFrame, col: str, max_components: int) -> PcaModel | None:
     Components are signed so that each one's entry of largest absolute value is
     positive. Returns None when there are no rows.
     """
-    n, s = _column_sums(df, col)
+    numbered, n_parts = _parts(df, col)
+    n, s = _column_sums(numbered, col, n_parts)
     if n == 0:
         return None
     mean = s / n
@@ -113,7 +133,7 @@ def fit_pca(df: DataFrame, col: str, max_components: int) -> PcaModel | None:
     k = max(0, min(max_components, n - 1, d))
     if n < 2:
         return PcaModel(n, mean, np.zeros((0, d)), np.zeros(0), 0.0)
-    cov = _covariance(df, col, mean, n)
+    cov = _covariance(numbered, col, n_parts, mean, n)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1][:k]
     comps = vectors[:, order].T.copy()
