@@ -73,6 +73,15 @@ def apply_categories(long: DataFrame, categories: DataFrame) -> DataFrame:
     return long.join(enc, cond, "left").drop("_c", "_v")
 
 
+def one_hot_block(slot: Column, size: int) -> Column:
+    """``size`` zeros with a one at ``slot``; all zeros for a null slot."""
+    def zeros(n):
+        return F.array_repeat(F.lit(0.0), n)
+
+    return F.when(slot.isNull(), zeros(F.lit(size))).otherwise(
+        F.concat(zeros(slot), F.array(F.lit(1.0)), zeros(F.lit(size - 1) - slot)))
+
+
 def fit_standardiser(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     """{column: (mean, population std or 1 when 0)} over non-null values, in one aggregate."""
     aggs = []

@@ -182,25 +182,21 @@ def column_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     missing value), fitted on sold cars and applied to sold and quoted cars.
 
     Slots are looked up with one size-checked join per categorical column, so
-    each car's positions are computed in its own row without regrouping.
+    each car's input is put together in its own row without regrouping: a
+    column's block is a run of zeros, a one and a run of zeros.
     """
     cars = read_table(spark, data_dir, "cars")
     categories = enc.fit_categories(cars, CAR_CATEGORICAL)
     offsets = enc.category_offsets(categories, CAR_CATEGORICAL)
-    width = sum(n for _, n in offsets.values())
     stats = enc.fit_standardiser(cars, CAR_NUMERIC)
     rows = _sources(spark, data_dir)
     for i, c in enumerate(CAR_CATEGORICAL):
         table = categories.where(F.col("column") == c).select(F.col("value").alias(f"_v{i}"),
                                                               F.col("slot").alias(f"_s{i}"))
         rows = rows.join(enc.checked_broadcast(table, offsets[c][1]), F.col(c).eqNullSafe(F.col(f"_v{i}")), "left")
-    hot = F.filter(F.array(*[(F.col(f"_s{i}") + F.lit(offsets[c][0])).cast("int")
-                             for i, c in enumerate(CAR_CATEGORICAL)]), lambda p: p.isNotNull())
-    one_hot = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                          lambda k: F.when(F.array_contains(hot, k), F.lit(1.0)).otherwise(F.lit(0.0)))
+    blocks = [enc.one_hot_block(F.col(f"_s{i}").cast("int"), offsets[c][1]) for i, c in enumerate(CAR_CATEGORICAL)]
     z = F.array(*[F.coalesce(enc.zscore(c, stats), F.lit(float("nan"))) for c in CAR_NUMERIC])
-    features = F.concat(one_hot, z) if width > 0 else z
-    return rows.select("source", "carid", features.alias("features"))
+    return rows.select("source", "carid", F.concat(*blocks, z).alias("features"))
 
 
 def embedding_info(spark: SparkSession, data_dir: str) -> DataFrame:
