@@ -143,12 +143,11 @@ def _grid_rows(df: DataFrame, kind: str, number, image_id, values) -> DataFrame:
         (F.col("p") % WIDTH).cast("int").alias("col"), "value")
 
 
-def grid_of(table: DataFrame, rebuilt: DataFrame, n_components: int = 24, n_images: int = 10) -> DataFrame:
-    """Pixel grids (row = p div 47, col = p mod 47) of the first components and of the first kept
-    images (smallest image_id) with their reconstructions."""
+def grid_of(table: DataFrame, rebuilt: DataFrame, n_components: int = 24) -> DataFrame:
+    """Pixel grids (row = p div 47, col = p mod 47) of the first components and of the few images in
+    ``rebuilt`` with their reconstructions."""
     comps = table.where((F.col("component") >= 1) & (F.col("component") <= n_components))
-    first = rebuilt.orderBy("image_id").limit(n_images)
-    numbered = first.select("*", F.row_number().over(Window.orderBy("image_id")).alias("number"))
+    numbered = rebuilt.select("*", F.row_number().over(Window.orderBy("image_id")).alias("number"))
     return (_grid_rows(comps, "component", F.col("component"), F.lit(None), F.col("loadings"))
             .unionByName(_grid_rows(numbered, "image", F.col("number"), F.col("image_id"), F.col("pixels")))
             .unionByName(_grid_rows(numbered, "reconstruction", F.col("number"), F.col("image_id"),
@@ -156,10 +155,11 @@ def grid_of(table: DataFrame, rebuilt: DataFrame, n_components: int = 24, n_imag
 
 
 def vector_to_grid(spark: SparkSession, data_dir: str, min_count: int = MIN_IMAGES,
-                   max_components: int = COMPONENTS) -> DataFrame:
+                   max_components: int = COMPONENTS, n_images: int = 10) -> DataFrame:
     """The table behind the eigenface panel: 24 components, 10 images and their reconstructions."""
     kept, model = _fit(spark, data_dir, min_count, max_components)
-    return grid_of(pca_table(spark, model), _reconstructions(kept, model, spark))
+    first = kept.orderBy("image_id").limit(n_images)
+    return grid_of(pca_table(spark, model), _reconstructions(first, model, spark))
 
 
 def face_eigenfaces(spark: SparkSession, data_dir: str, min_count: int = MIN_IMAGES,

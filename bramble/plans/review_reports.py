@@ -443,8 +443,12 @@ QUALIFY row_number() OVER (PARTITION BY ScoreClass ORDER BY Id) = 1"""
 
 
 def head_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first n current reviews by Id, all columns; planned as a top-k, not a full sort."""
-    return current_versions(raw_reviews(spark, data_dir)).orderBy("Id").limit(n)
+    """The first n current reviews by Id, all columns. The n smallest Ids are found first, from the Id
+    column alone; only their rows are then read whole and compared by version."""
+    reviews = raw_reviews(spark, data_dir)
+    first = reviews.select("Id").distinct().orderBy("Id").limit(n).withColumnRenamed("Id", "_first")
+    chosen = reviews.join(first, F.col("Id").eqNullSafe(F.col("_first")), "left_semi")
+    return current_versions(chosen).orderBy("Id").limit(n)
 
 
 HEAD_ROWS_SQL = f"""WITH {DEDUPLICATED_REVIEWS_CTE}
