@@ -1,6 +1,4 @@
-"""Text cleaning: edge cases, and every step against Python's ``re`` on whole review tables."""
-
-import re
+"""Text cleaning: edge cases, and every step against plain loops on whole review tables."""
 
 import pytest
 from pyspark.ml.feature import StopWordsRemover
@@ -10,6 +8,7 @@ from bramble.functions import text as tx
 from bramble.functions.snowball import stem
 from bramble.plans import text_jobs
 from bramble.sources.reviews import deduplicated_reviews
+from tests import plain_text
 from tests.oracle import assert_matches
 
 
@@ -58,36 +57,16 @@ def test_stemmer_examples():
     assert {w: stem(w) for w in cases} == cases
 
 
-# Python's re versions of the cleaning rules, the dialect the rules were first written in.
-def py_steps():
-    def decontract(x):
-        x = ("nan" if x is None else x).lower()
-        for a, b in tx.CONTRACTIONS:
-            x = x.replace(a, b)
-        return x
-
-    return {
-        "expand_contractions": decontract,
-        "abbreviate_numbers": lambda x: None if x is None else re.sub(
-            r"([0-9]+)000", r"\1k", re.sub(r"([0-9]+)000000", r"\1m", x)),
-        "strip_html": lambda x: None if x is None else re.sub(r"<.*?>", " ", x),
-        "letters_only": lambda x: None if x is None else re.sub(r"[^a-zA-Z]", " ", x),
-        "drop_digit_tokens": lambda x: None if x is None else re.sub(r"\S*\d\S*", " ", x).strip(),
-        "strip_urls": lambda x: None if x is None else re.sub(r"www.\S+", " ", re.sub(r"http\S+", " ", x)),
-        "drop_elongated_words": lambda x: None if x is None else re.sub(
-            r"\s*\b(?=\w*(\w)\1{2,})\w*\b", " ", x),
-    }
-
-
-@pytest.mark.parametrize("step", sorted(py_steps()))
+@pytest.mark.parametrize("step", [plain_text.expand_contractions, *plain_text.STEPS], ids=lambda s: s.__name__)
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_step_matches_python_re(spark, request, step, which):
+def test_step_matches_plain_loops(spark, request, step, which):
     data_dir = request.getfixturevalue(which)
     texts = {r["Id"]: r["Text"] for r in deduplicated_reviews(spark, data_dir).select("Id", "Text").collect()}
-    fn = py_steps()[step]
-    got = {r["Id"]: r["text"] for r in getattr(text_jobs, step)(spark, data_dir).collect()}
+    got = {r["Id"]: r["text"] for r in getattr(text_jobs, step.__name__)(spark, data_dir).collect()}
     assert got.keys() == texts.keys()
-    bad = [(i, texts[i], got[i]) for i in texts if got[i] != fn(texts[i])]
+    keeps_null = step is not plain_text.expand_contractions
+    expected = {i: None if t is None and keeps_null else step(t) for i, t in texts.items()}
+    bad = [(i, texts[i], got[i]) for i in texts if got[i] != expected[i]]
     assert not bad, bad[:3]
 
 
@@ -96,18 +75,8 @@ def test_tokenize_matches_letter_runs(spark, request, which):
     data_dir = request.getfixturevalue(which)
     texts = {r["Id"]: r["Text"] for r in deduplicated_reviews(spark, data_dir).select("Id", "Text").collect()}
     got = {r["Id"]: r["tokens"] for r in text_jobs.tokenize(spark, data_dir).collect()}
-    fused = {f: (f[:3], f[3:]) for f in tx.FUSED_FORMS}
-
-    def expected(t):
-        if t is None:
-            return None
-        out = []
-        for tok in re.findall(r"[A-Za-z]+", t):
-            pair = fused.get(tok.lower())
-            out.extend([tok[:3], tok[3:]] if pair else [tok])
-        return out
-
-    bad = [(i, got[i], expected(texts[i])) for i in texts if got[i] != expected(texts[i])]
+    expected = {i: None if t is None else plain_text.tokenize(t) for i, t in texts.items()}
+    bad = [(i, got[i], expected[i]) for i in texts if got[i] != expected[i]]
     assert not bad, bad[:2]
 
 
