@@ -52,11 +52,11 @@ def _letters() -> np.ndarray:
 
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Features of a text and their damped counts; empty if it has no letter."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
+    if not any(map(str.isalpha, text or "")):
+        return np.zeros(0, np.int64), np.zeros(0, np.float32)
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     codes = np.concatenate([[0], _letters()[codes], [0]]).astype(np.uint32)
     codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
-    if len(codes) < 3:
-        return np.zeros(0, np.int64), np.zeros(0, np.float32)
     grams = [codes, codes[:-1] * np.uint32(0x85EBCA6B) + codes[1:]]
     grams.append(grams[1][:-1] * np.uint32(0xC2B2AE35) + codes[2:])
     hashed = np.concatenate([(g * np.uint32(0x9E3779B1) + np.uint32(n)) >> np.uint32(16) for n, g in enumerate(grams)])

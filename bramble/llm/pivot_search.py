@@ -12,7 +12,8 @@ group of a shuffle, from which only the best k of each query go on. Pivots are a
 of the vectors; they decide what can be skipped, never what is found.
 
 Null vectors and vectors with null or non-finite components take no part, nor do vectors of
-another size than most. Repeated ids are separate rows, but no row is found for its own id.
+another size than most. Repeated ids are separate rows to be found, but no row is found for its own
+id. An id that repeats among the queries is one query, with the smallest of its vectors.
 """
 
 from __future__ import annotations
@@ -123,7 +124,8 @@ def top_products(vectors: DataFrame, key: str, vector: str, is_query: Column, k:
     in_order = keyed.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
     slabs = outputs.write(pack(in_order, size, SLAB_ROWS), "index")
     blocks = -(-sums["queries"] // QUERY_ROWS)
-    queries = rows.where("query").select("id", F.lit(0.0).alias("key"), "vector").repartition(blocks, "id")
+    asked = rows.where("query").groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = asked.select("id", F.lit(0.0).alias("key"), "vector").repartition(blocks, "id")
     queries = outputs.write(pack(queries, size, QUERY_ROWS), "queries")
     numbers = queries.select("slab").distinct()  # one row per query block
 

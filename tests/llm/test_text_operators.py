@@ -143,7 +143,7 @@ def test_language_model_on_held_out_texts(spark):
                                      "doc_id long, text string, lang string")
     model = language_id.fit_languages(learning.where("doc_id < 120"), "doc_id", "text", "lang")
     assert all(model.predict(t)[0] == ("soft" if i % 2 else "hard") for i, t in enumerate(texts) if i >= 120)
-    assert model.predict(None) == model.predict("12 34 !") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 34 !") == model.predict("\u0301 \u0302\u0303") == ("und", 0.0)
 
 
 def test_language_model_without_rows(spark):

@@ -36,6 +36,13 @@ def test_search_against_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found} == expected
 
 
+def test_a_repeated_query_is_asked_once(spark):
+    rows = [(0, [3.0, 1.0]), (0, [3.0, 1.0]), (0, [9.0, 1.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = pivot_search.top_products(df, "id", "vector", F.col("id") == 0, 5).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 6), (0, 2, 2, 3), (0, 3, 2, 3)]
+
+
 def test_links_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(subspace_join, "SLAB_ROWS", 40)
     points, df = vectors(spark)
