@@ -11,6 +11,7 @@ from bramble.llm import (language_id, page_text, piece_tokenizer, repeated_text,
                          token_shards, toxicity)
 from bramble.llm.corpus import model_file
 from bramble.llm.word_cache import WordCache
+from bramble.operators.materialize import Outputs
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, hash string"
 
@@ -225,3 +226,16 @@ def test_empty_tables(spark):
     assert source_mixing.keep_mixed(spark, none, "").count() == 0
     shards = token_shards.write_token_shards(none, "doc_id", "text", model_file(token_shards.MODEL_FILE))
     assert token_shards.read_token_shards(shards).count() == 0
+
+
+def test_tables_of_classes_are_not_broadcast(spark, texts, monkeypatch):
+    plans, write = [], Outputs.write
+
+    def kept_plan(self, df, name, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, name, *args)
+
+    monkeypatch.setattr(Outputs, "write", kept_plan)
+    shingle_join.link_similar(corpus(spark, texts), "doc_id", "text").count()
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("BroadcastHashJoin" in p for p in plans)
