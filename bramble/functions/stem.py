@@ -1,16 +1,18 @@
-"""Stemming as Arrow-batched pandas UDFs over token arrays.
+"""Stemming as Arrow-batched UDFs over token arrays.
 
-Spark has no stemmer, so this is the one text step that runs in Python. It
-runs map-side on each partition (no shuffle) and caches stems per Python
-worker: review vocabularies are Zipf-shaped, so almost every token is a cache
-hit after the first batches.
+Spark has no stemmer, so this text step runs in Python. It runs map-side on
+each partition (no shuffle), takes every distinct word of a batch once, and
+caches stems per Python worker: review vocabularies are Zipf-shaped, so almost
+every word is a cache hit after the first batches.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +25,12 @@ def stem_word(word: str) -> str:
     return _stem_word(word)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _stem_arrays(tokens: pd.Series) -> pd.Series:
-    return tokens.map(lambda arr: None if arr is None else [stem_word(t) for t in arr])
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _stem_arrays(tokens: pa.Array) -> pa.Array:
+    words = tokens.flatten().dictionary_encode()
+    stems = pa.array([stem_word(w) for w in words.dictionary.to_pylist()], pa.string())
+    ends = np.cumsum(tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), stems.take(words.indices), mask=tokens.is_null())
 
 
 @F.pandas_udf(T.StringType())
