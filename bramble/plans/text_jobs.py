@@ -136,28 +136,29 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _full_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct words of the (unfiltered, stemmed) cleaned corpus."""
-    c = cleaned_tokens(spark, data_dir)
-    return c.select(F.explode(stem_tokens("tokens")).alias("term")).distinct()
+    """Distinct words of the (unfiltered, stemmed) cleaned corpus; each distinct token is stemmed once."""
+    tokens = cleaned_tokens(spark, data_dir).select(F.explode("tokens").alias("token")).distinct()
+    return tokens.select(stem_terms("token").alias("term")).distinct()
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct terms of the full cleaned corpus, the length-filtered corpus and its training part."""
+    """Distinct terms of the full cleaned corpus, the length-filtered corpus and its training part.
+
+    The reviews are cleaned once and stored. One pass over them finds each distinct token and whether
+    a training review uses it; only these tokens are then stemmed and counted.
+    """
     from bramble.plans.sentiment import sentiment_split_of
 
-    corpus = sentiment_tokens(spark, data_dir)
-    split = sentiment_split_of(corpus)
-    train = corpus.join(split.where(F.col("split") == "train").select("Id"), "Id", "left_semi")
-    parts = [
-        ("full", _full_words(spark, data_dir)),
-        ("filtered", corpus.select(F.explode("tokens").alias("term")).distinct()),
-        ("train", train.select(F.explode("tokens").alias("term")).distinct()),
-    ]
-    out = None
-    for name, words in parts:
-        row = words.agg(F.count("*").alias("terms")).select(F.lit(name).alias("corpus"), "terms")
-        out = row if out is None else out.unionByName(row)
-    return out
+    cleaned = cleaned_tokens(spark, data_dir).select("Id", score_class().alias("label"), "tokens")
+    corpus = Outputs(spark, "vocabulary_size").write(cleaned, "cleaned")
+    train = sentiment_split_of(corpus).where(F.col("split") == "train").select("Id", F.lit(1).alias("train"))
+    tokens = (corpus.join(train, "Id", "left").select("train", F.explode("tokens").alias("token"))
+              .groupBy("token").agg((F.count("train") > 0).alias("train")))
+    kept = F.size(tx.length_filter(F.array("token"))) > 0
+    terms = (tokens.select(stem_terms("token").alias("term"), kept.alias("filtered"), (kept & F.col("train")).alias("train"))
+             .groupBy("term").agg(F.max("filtered").alias("filtered"), F.max("train").alias("train")))
+    sizes = terms.agg(F.count("*").alias("full"), F.count_if("filtered").alias("filtered"), F.count_if("train").alias("train"))
+    return sizes.unpivot([], ["full", "filtered", "train"], "corpus", "terms")
 
 
 def word_length_histogram(spark: SparkSession, data_dir: str, bins: int = 90) -> DataFrame:
