@@ -1,8 +1,8 @@
 """Review text jobs: each cleaning step over the deduplicated reviews, the cleaned
 corpora, their vocabularies and approximate corpus statistics.
 
-The cleaning chain is one projection of native expressions; only stemming
-runs in Python (an Arrow UDF with a per-worker cache, map-side). Vocabulary
+The cleaning chain and stemming run map-side in Arrow UDFs with per-worker
+caches; the single steps are native expressions. Vocabulary
 counts are two-level aggregates ((Id, term), then term) with map-side partial
 aggregation, so a term used by a third of all reviews costs no more than a
 rare one.
@@ -170,6 +170,7 @@ def word_length_histogram(spark: SparkSession, data_dir: str, bins: int = 90) ->
     """
     lengths = (_full_words(spark, data_dir).select(F.length("term").alias("len"))
                .groupBy("len").agg(F.count("*").alias("words")))
+    lengths = Outputs(spark, "word_length_histogram").write(lengths, "lengths")
     ends = lengths.agg(F.min("len").alias("lo"), F.max("len").alias("hi")).collect()[0]
     lo, hi = (float(ends["lo"]), float(ends["hi"])) if ends["lo"] is not None else (0.0, 1.0)
     if lo == hi:
