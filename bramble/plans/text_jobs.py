@@ -234,7 +234,7 @@ def frequent_terms_approx(spark: SparkSession, data_dir: str, support: float = 0
         yield pd.DataFrame(kept, columns=["term", "count"])
 
     partial = tokens.mapInPandas(heavy_in_partition, schema)
-    merged = partial.groupBy("term").agg(F.sum("count").alias("count"))
+    merged = Outputs(spark, "frequent_terms_approx").write(partial.groupBy("term").agg(F.sum("count").alias("count")), "merged")
     n = merged.where(F.col("term").isNull()).agg(F.sum("count")).collect()[0][0] or 0
     threshold = math.ceil(error * n) if n else 1
     return merged.where(F.col("term").isNotNull() & (F.col("count") >= threshold))
