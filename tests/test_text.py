@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bramble.functions import text as tx
 from bramble.functions.snowball import stem
-from bramble.plans import text_jobs
+from bramble.plans import sentiment, text_jobs
 from bramble.sources.reviews import deduplicated_reviews
 from tests import plain_text
 from tests.oracle import assert_matches
@@ -33,6 +33,19 @@ def test_edge_cases(spark):
         ["wan", "na", "go", "CAN", "NOT", "stop", "gonnaX"], [], [], None]
 
 
+def test_whole_chain_equals_its_steps(spark):
+    # Texts made up for the test.
+    texts = ["Can't STOP, won’t stop", "sooo good... wanna go", "a <b\n> c <br /> d", "see www.x.com now http://a.b/c", None, "",
+             "7000000 and 12,000,000 or 5000", "wwww awwwful www", "ÄÄÄh caféé İstanbul \u212aelvin", "gimmee GIMME no not nor", "x1y 4² b"]
+
+    def steps(text):
+        t = tx.strip_html(tx.abbreviate_numbers(tx.expand_contractions(text)))
+        t = tx.drop_elongated_words(tx.strip_urls(tx.drop_digit_tokens(tx.letters_only(t))))
+        return tx.remove_stopwords(tx.tokenize(t))
+
+    assert one(spark, tx.clean_tokens, texts) == one(spark, steps, texts)
+
+
 def test_stopword_list_matches_the_recipe():
     spark_list = StopWordsRemover.loadDefaultStopWords("english")
     no_apostrophe = [w for w in spark_list if "'" not in w]
@@ -87,3 +100,9 @@ def test_tokenize_matches_letter_runs(spark, request, which):
 ], ids=["abbreviate_numbers", "strip_html", "letters_only"])
 def test_text_steps_match_reference_sql(spark, sf_small, job, sql):
     assert_matches(job(spark, sf_small), sql, sf_small)
+
+
+def test_split_of_the_corpus_shuffles_no_text(spark, sf_tiny):
+    plan = sentiment.labelled_reviews(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("Text#" in line for line in grouped)
