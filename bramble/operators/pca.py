@@ -12,16 +12,19 @@ size is k x d, fixed by the parameters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TILE = 256
 MERGED_AT_ONCE = 32
+BLOCK_ROWS = 512
 
 
 @dataclass
@@ -39,8 +42,22 @@ class PcaModel:
         return self.variances / self.total_variance
 
 
-def _stack(series: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=float) for v in series]) if len(series) else np.empty((0, 0))
+def _blocks(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """The vectors of an Arrow batch as matrices of at most BLOCK_ROWS rows, read in place. A batch of
+    images takes hundreds of MB, so nothing of its size is copied."""
+    for start in range(0, len(vectors), BLOCK_ROWS):
+        part = vectors.slice(start, BLOCK_ROWS)
+        yield part.flatten().to_numpy(zero_copy_only=False).reshape(len(part), len(part[0]))
+
+
+def _mapped(vectors: pa.Array, width: int, change) -> pa.Array:
+    """``change`` of each block, as an array of vectors of ``width``."""
+    out = np.empty((len(vectors), width))
+    at = 0
+    for x in _blocks(vectors):
+        out[at:at + len(x)] = change(x)
+        at += len(x)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * np.int32(width)), pa.array(out.ravel()))
 
 
 def _added(parts: DataFrame, keys: list[str], n_parts: int) -> DataFrame:
@@ -72,15 +89,14 @@ def _column_sums(numbered: DataFrame, col: str, n_parts: int) -> tuple[int, np.n
     def partial(batches):
         s, part = None, 0
         for b in batches:
-            x = _stack(b[col])
-            if len(x):
-                part = b["part"].iloc[0]
+            for x in _blocks(b[col]):
+                part = b["part"][0].as_py()
                 own = np.append(x.sum(axis=0), len(x))
                 s = own if s is None else s + own
         if s is not None:
-            yield pd.DataFrame({"part": [part], "g": [s]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "g": pa.array([s])})
 
-    total = _added(numbered.mapInPandas(partial, "part int, g array<double>"), [], n_parts).collect()
+    total = _added(numbered.mapInArrow(partial, "part int, g array<double>"), [], n_parts).collect()
     if not total:
         return 0, None
     s = np.asarray(total[0]["g"])
@@ -94,19 +110,21 @@ def _covariance(numbered: DataFrame, col: str, n_parts: int, mean: np.ndarray, n
     def partial(batches):
         g, part = None, 0
         for b in batches:
-            x = _stack(b[col])
-            if len(x):
-                part = b["part"].iloc[0]
+            for x in _blocks(b[col]):
+                part = b["part"][0].as_py()
                 x = x - mean_bc.value
-                g = x.T @ x if g is None else g + x.T @ x
+                if g is None:
+                    g = np.zeros((d, d))
+                g += x.T @ x
         if g is None:
             return
         for i in range(0, d, TILE):
             starts = range(i, d, TILE)
-            yield pd.DataFrame({"ti": i, "tj": list(starts), "part": part,
-                                "g": [g[i:i + TILE, j:j + TILE].ravel() for j in starts]})
+            numbers = [pa.array(v, pa.int32()) for v in ([i] * len(starts), list(starts), [part] * len(starts))]
+            tiles = pa.array([g[i:i + TILE, j:j + TILE].ravel() for j in starts])
+            yield pa.RecordBatch.from_arrays([*numbers, tiles], ["ti", "tj", "part", "g"])
 
-    tiles = _added(numbered.mapInPandas(partial, "ti int, tj int, part int, g array<double>"), ["ti", "tj"], n_parts).collect()
+    tiles = _added(numbered.mapInArrow(partial, "ti int, tj int, part int, g array<double>"), ["ti", "tj"], n_parts).collect()
     gram = np.zeros((d, d))
     for t in tiles:
         i, j = t["ti"], t["tj"]
@@ -147,13 +165,10 @@ def project(model: PcaModel, col: Column, spark) -> Column:
     """Scores (x - mean) . v_j for every component j, as an array column."""
     bc = spark.sparkContext.broadcast((model.mean, model.components))
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def scores(x: pd.Series) -> pd.Series:
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def scores(vectors: pa.Array) -> pa.Array:
         mean, comps = bc.value
-        if len(x) == 0:
-            return pd.Series([], dtype=object)
-        z = (_stack(x) - mean) @ comps.T
-        return pd.Series(list(z))
+        return _mapped(vectors, len(comps), lambda x: (x - mean) @ comps.T)
 
     return scores(col)
 
@@ -162,13 +177,10 @@ def reconstruct(model: PcaModel, scores: Column, spark) -> Column:
     """mean + sum_j z_j v_j, as an array column."""
     bc = spark.sparkContext.broadcast((model.mean, model.components))
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def rebuild(z: pd.Series) -> pd.Series:
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def rebuild(found: pa.Array) -> pa.Array:
         mean, comps = bc.value
-        if len(z) == 0:
-            return pd.Series([], dtype=object)
-        zz = np.stack([np.asarray(v, dtype=float) for v in z]) if comps.shape[0] else np.zeros((len(z), 0))
-        return pd.Series(list(mean + zz @ comps))
+        return _mapped(found, len(mean), lambda z: mean + z @ comps)
 
     return rebuild(scores)
 

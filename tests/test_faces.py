@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from bramble.operators import pca
 from bramble.plans import faces
 from tests.oracle import assert_matches
 
@@ -61,3 +63,11 @@ def test_grid_layout(spark, sf_small):
 def test_default_threshold_keeps_nobody_at_small_scale(spark, sf_small):
     assert faces.pca_fit(spark, sf_small).count() == 0
     assert faces.face_eigenfaces(spark, sf_small).count() == 0
+
+
+def test_batches_of_images_are_read_in_place_and_in_blocks():
+    images = pa.array([np.full(3, float(i)) for i in range(pca.BLOCK_ROWS + 5)])
+    blocks = list(pca._blocks(images))
+    assert [len(b) for b in blocks] == [pca.BLOCK_ROWS, 5]
+    assert all(np.shares_memory(b, images.flatten().to_numpy()) for b in blocks)
+    assert pca._mapped(images, 2, lambda x: x[:, :2] + 1).to_pylist() == [[i + 1.0] * 2 for i in range(len(images))]
