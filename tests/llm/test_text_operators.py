@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,23 @@ def test_repeated_text_against_brute_force(spark, texts):
         assert bytes(got[i].kept) == bytes(np.frombuffer(d, np.uint8)[~gone])
 
 
+def test_long_batches_of_text_are_worked_on_in_slices(monkeypatch):
+    monkeypatch.setattr(repeated_text, "BYTES_AT_ONCE", 10)
+    texts = ["", None, "abcd", "efgh", "ijkl", "m" * 25, None, "n", ""]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(len(texts))), "text": texts})
+    found = list(repeated_text.slices([batch.slice(1), batch.slice(0, 0)], "text"))
+    assert [row for part in found for row in part.to_pylist()] == batch.slice(1).to_pylist()
+    assert [sum(len(t or "") for t in part["text"].to_pylist()) for part in found] == [8, 4, 25, 1]
+
+
+def test_spans_cover_the_bytes_of_their_own_text():
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("starts", pa.int32())]))
+    spans = pa.array([[{"start": 0, "starts": 9}], [{"start": 1, "starts": 1}, {"start": 2, "starts": 1}], None,
+                      [{"start": 0, "starts": 2}]], kind).slice(1)
+    covered = repeated_text._repeated_bytes(np.array([0, 5, 7, 10]), spans, 2)
+    assert covered.astype(int).tolist() == [0, 1, 1, 1, 0, 0, 0, 1, 1, 1]
+
+
 def test_near_copies_against_brute_force(spark, texts):
     sets = []
     for t in texts:
