@@ -33,6 +33,10 @@ def _stem_arrays(tokens: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), stems.take(words.indices), mask=tokens.is_null())
 
 
+# As with cleaning, exploding the stems must not make Spark stem every array twice.
+_stem_arrays = _stem_arrays.asNondeterministic()
+
+
 @F.pandas_udf(T.StringType())
 def _stem_strings(words: pd.Series) -> pd.Series:
     return words.map(lambda w: None if w is None else stem_word(w))

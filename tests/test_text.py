@@ -1,12 +1,13 @@
 """Text cleaning: edge cases, and every step against plain loops on whole review tables."""
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
 from bramble.functions import text as tx
 from bramble.functions.snowball import stem
-from bramble.plans import sentiment, text_jobs
+from bramble.plans import sentiment, text_features, text_jobs
 from bramble.sources.reviews import deduplicated_reviews
 from tests import plain_text
 from tests.oracle import assert_matches
@@ -106,3 +107,18 @@ def test_split_of_the_corpus_shuffles_no_text(spark, sf_tiny):
     plan = sentiment.labelled_reviews(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate" in line]
     assert grouped and not any("Text#" in line for line in grouped)
+
+
+def test_exploding_tokens_cleans_and_stems_once(spark, sf_tiny):
+    plan = text_features.explode_tokens(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("_clean_texts(") == 1 and plan.count("_stem_arrays(") == 1
+
+
+def test_cleaning_works_on_each_distinct_part_once(monkeypatch):
+    texts, seen = ["a fine tea", "fine <b>tea</b> a", "tea www.x.com fine", "a tea"], []  # made up for the test
+    whole = tx._text_tokens
+    monkeypatch.setattr(tx, "_text_tokens", lambda text: seen.append(text) or whole(text))
+    tx._part_tokens.cache_clear()
+    tokens = tx._clean_texts.func(pa.array(texts)).to_pylist()
+    assert tokens == [["fine", "tea"], ["fine", "tea"], ["tea", "com", "fine"], ["tea"]]
+    assert sorted(seen) == ["", "a", "fine", "tea", "tea www.x.com fine"]
